@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import ast
 import re
+import sys
 import warnings
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,10 @@ _PY_ELEMENT = re.compile(ELEMENT, re.S)
 
 NULL_WORDS = ("None", "null")
 
+# The escape decoder runs in Python workers; ship this module's code with the task so that
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def parse_list_python(text: str | None) -> list[str | None] | None:
     """Parse one list text; None when the text is null or not a valid list."""

@@ -14,7 +14,7 @@ from larder.operators import batches as batch_ops
 from larder.operators import recommend as rec
 from larder.operators import records as rec_ops
 from larder.operators import vocabulary as voc
-from larder.sources.tables import read_table
+from larder.sources.tables import materialize, read_table
 
 VERSIONS = 3
 
@@ -23,13 +23,15 @@ def _batches(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "recipe_batches")
 
 
-def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
-    return rec_ops.clean_records(_batches(spark, root))
+def clean_corpus(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
+    """The clean corpus; with `reuse`, parsed once and checkpointed for jobs that read it often."""
+    corpus = rec_ops.clean_records(_batches(spark, root))
+    return materialize(corpus) if reuse else corpus
 
 
 def versioned_corpus(spark: SparkSession, root: str, versions: int = VERSIONS) -> DataFrame:
     """Clean records of every training version (version v holds batches below v)."""
-    return batch_ops.cumulative_versions(clean_corpus(spark, root), versions)
+    return batch_ops.cumulative_versions(clean_corpus(spark, root, reuse=True), versions)
 
 
 def clean_training_records(spark: SparkSession, root: str) -> DataFrame:
@@ -68,13 +70,13 @@ def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def count_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Posting rows record_id, term, n over the vocabulary."""
-    corpus = clean_corpus(spark, root)
+    corpus = clean_corpus(spark, root, reuse=True)
     return voc.count_vectors(corpus, voc.fit_vocabulary(corpus)).select("record_id", "term", "n")
 
 
 def record_norms(spark: SparkSession, root: str) -> DataFrame:
     """Squared count-vector length and number of vocabulary terms of every clean record."""
-    corpus = clean_corpus(spark, root)
+    corpus = clean_corpus(spark, root, reuse=True)
     return voc.record_norms(corpus, voc.fit_vocabulary(corpus)).select(
         "record_id", "title", "squared_norm", "terms"
     )
@@ -93,8 +95,8 @@ def encode_queries(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_top_k(spark: SparkSession, root: str, k: int = rec.K) -> DataFrame:
     """The k best records by cosine for each item question: query_id, rank, record_id, title, score."""
-    corpus = clean_corpus(spark, root)
-    vocabulary = voc.fit_vocabulary(corpus)
+    corpus = clean_corpus(spark, root, reuse=True)
+    vocabulary = materialize(voc.fit_vocabulary(corpus))
     queries = read_table(spark, root, "ingredient_queries")
     top = rec.recommend_top_k(corpus, vocabulary, queries, k)
     titles = corpus.select("record_id", "title")
@@ -139,7 +141,7 @@ def vocabulary_growth(spark: SparkSession, root: str, versions: int = VERSIONS)
 def recommend_per_version(spark: SparkSession, root: str, versions: int = VERSIONS, k: int = rec.K) -> DataFrame:
     """Item questions answered against each growing version: version, query_id, rank, record_id, score."""
     corpus = versioned_corpus(spark, root, versions)
-    vocabulary = voc.fit_vocabulary(corpus, by=("version",))
+    vocabulary = materialize(voc.fit_vocabulary(corpus, by=("version",)))
     queries = read_table(spark, root, "ingredient_queries")
     return rec.recommend_top_k(corpus, vocabulary, queries, k, by=("version",)).select(
         "version", "query_id", "rank", "record_id", "score"

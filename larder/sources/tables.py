@@ -34,3 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage: a reliable checkpoint in the shared folder.
+
+    Used for intermediate tables that a job reads several times (the parsed corpus, a
+    vocabulary), so that parsing is not repeated and a lost executor re-reads written files
+    instead of recomputing the whole chain.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
