@@ -4,6 +4,7 @@ newlines, read under a declared schema (nothing is inferred)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SOURCE_SCHEMA = (
     "row_no long, title string, ingredients string, directions string, link string, "
@@ -28,6 +29,13 @@ SOURCE_CSV_OPTIONS = {
 def read_source_csv(
     spark: SparkSession, path: str, schema: str = SOURCE_SCHEMA, multi_line: bool = True
 ) -> DataFrame:
-    """Read the source CSV. Empty fields and empty quoted strings both read back as null."""
+    """Read the source CSV. Empty fields and empty quoted strings both read back as null; every
+    other value, padding and words such as NA included, reads back exactly."""
     options = dict(SOURCE_CSV_OPTIONS, multiLine=str(multi_line).lower())
-    return spark.read.schema(schema).options(**options).csv(path)
+    df = spark.read.schema(schema).options(**options).csv(path)
+    return df.select(
+        *[
+            F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
