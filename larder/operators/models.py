@@ -92,9 +92,14 @@ def hash_buckets(vectors: DataFrame, model: BucketedRandomProjectionLSHModel) ->
 def fit_kmeans(
     vectors: DataFrame, k: int = CLUSTERS, max_iter: int = MAX_ITER, seed: int = SEED, partitions: int | None = None
 ) -> KMeansModel:
-    """Euclidean k-means on the (unnormalised) vectors."""
+    """Euclidean k-means on the (unnormalised) vectors.
+
+    With fewer rows than k, k is lowered to the row count (at least 2); k-means may also return
+    fewer centres than asked when vectors repeat.
+    """
     parts = partitions or vectors.sparkSession.sparkContext.defaultParallelism
     rows = _ordered(vectors.select("record_id", array_to_vector("vector").alias("features")), parts)
+    k = max(2, min(k, rows.count()))
     return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(rows)
 
 
