@@ -146,3 +146,10 @@ def recommend_per_version(spark: SparkSession, root: str, versions: int = VERSIO
     return rec.recommend_top_k(corpus, vocabulary, queries, k, by=("version",)).select(
         "version", "query_id", "rank", "record_id", "score"
     )
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+
+CUMULATIVE_BATCHES_SQL = """
+SELECT CAST(v.version AS INTEGER) AS version, b.record_id, b.batch_id
+FROM recipe_batches b JOIN range(1, 4) AS v(version) ON b.batch_id < v.version"""

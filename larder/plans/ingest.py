@@ -111,3 +111,13 @@ def ingest_recipe_file(
     messages = published.select("row_no", encode_payload(F.col("title"), F.col("items")).alias("value"))
     publish_messages(messages, f"{folder}/topic", fmt=topic_format)
     return published
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+
+SELECT_RECORDS_SQL = "SELECT row_no AS record_id, title, ner AS items_text FROM recipe_source"
+
+DROP_INCOMPLETE_SQL = """
+SELECT row_no, title, ner FROM recipe_source WHERE title IS NOT NULL AND ner IS NOT NULL"""
+
+TAKE_FIRST_SQL = "SELECT row_no, title, ner FROM recipe_source ORDER BY row_no LIMIT 30005"
