@@ -96,8 +96,9 @@ def vocabulary_model(vocabulary: DataFrame) -> CountVectorizerModel:
 
 
 def save_serving_tables(corpus: DataFrame, vocabulary: DataFrame, folder: str) -> None:
-    """Write the count index and the record titles of a version, overwriting."""
-    rec.count_index(corpus, vocabulary).write.mode("overwrite").parquet(f"{folder}/count_index")
+    """Write the count index (one row per record: norm and postings) and the record titles of a
+    version, overwriting."""
+    rec.record_vectors(corpus, vocabulary).write.mode("overwrite").parquet(f"{folder}/count_index")
     corpus.select("record_id", "title").write.mode("overwrite").parquet(f"{folder}/records")
 
 
@@ -162,12 +163,15 @@ def recommend_from_version(
 ) -> DataFrame:
     """Question 1 answered from a stored version's model and tables only."""
     vocabulary = load_vocabulary(spark, folder)
-    index = spark.read.parquet(f"{folder}/count_index")
+    # Partitioning the stored index by record lets the per-pair sums run without a shuffle.
+    index = rec.by_record(spark.read.parquet(f"{folder}/count_index"))
     records = spark.read.parquet(f"{folder}/records")
-    qsets = rec.query_sets(rec.encode_queries(queries, vocabulary))
-    top = rec.rank_sets(qsets.select("terms").distinct(), index, rec.zero_fill_ids(records, k), k)
+    qsets = rec.question_sets(rec.encode_queries(queries, vocabulary))
+    distinct_sets = qsets.where(F.col("query_id") == F.col("set_id")).select("set_id", "terms")
+    top = rec.rank_sets(distinct_sets, index, rec.zero_fill_ids(records, k), k)
     return (
-        qsets.join(top, "terms")
+        qsets.select("query_id", "set_id")
+        .join(top, "set_id")
         .join(records, "record_id")
         .select("query_id", "rank", "record_id", "title", "score")
     )

@@ -65,6 +65,20 @@ def test_recommend_top_k(spark, root, records):
         assert got[key][2] == records[rid][1]
 
 
+def test_recommend_top_k_in_broadcast_slices(spark, root, records, monkeypatch):
+    """A question table too large to broadcast at once is scored in slices, with equal answers."""
+    from larder.operators import recommend
+
+    monkeypatch.setattr(recommend, "MAX_BROADCAST_SET_TERMS", 40)
+    vocab = brute.vocabulary(records)
+    expected = brute.recommend(records, vocab, brute.table(root, "ingredient_queries"))
+    got = {(r.query_id, r.rank): (r.record_id, r.score) for r in corpus.recommend_top_k(spark, root).collect()}
+    assert set(got) == set(expected)
+    for key, (rid, score) in expected.items():
+        assert got[key][0] == rid, key
+        assert math.isclose(got[key][1], score, abs_tol=1e-9)
+
+
 def test_vocabulary_by_version(spark, root, records):
     got = {}
     for r in corpus.vocabulary_by_version(spark, root).collect():
