@@ -6,7 +6,8 @@ so every search runs once per distinct source and is joined back to the question
 
 Candidates of a source share a hash bucket with it in at least one hash table. The bucket join
 explodes (table, bucket) on both sides; a pair that matches in several tables is kept only at
-the first table where it matches, which removes duplicates without another shuffle. Distances
+the first table where it matches, which removes duplicates without another shuffle. Buckets
+holding many rows (wide buckets put most rows in one) are split into hashed sub-partitions. Distances
 are computed in the JVM and the top k per source is a row-number filter, which Spark applies
 partially on each partition before the final shuffle.
 """
@@ -47,10 +48,31 @@ def _ranked(pairs: DataFrame, k: int, key: str = "source_id") -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+# Bucket rows per task: a (hash table, bucket) holding more rows than this is split into
+# hashed sub-partitions for the bucket join, so a hot bucket never lands in a single task.
+BUCKET_ROWS_PER_TASK = 2_000
+
+
+def bucket_splits(exploded: DataFrame, rows_per_task: int = BUCKET_ROWS_PER_TASK) -> DataFrame:
+    """``hash_table, bucket, n_sub`` for every bucket with more than `rows_per_task` rows.
+
+    The result holds at most (rows x tables) / rows_per_task entries, whatever the data, which
+    is the bound that lets it be broadcast.
+    """
+    sizes = exploded.groupBy("hash_table", "bucket").agg(F.count(F.lit(1)).alias("rows"))
+    return sizes.where(F.col("rows") > rows_per_task).select(
+        "hash_table", "bucket", F.ceil(F.col("rows") / F.lit(rows_per_task)).cast("long").alias("n_sub")
+    )
+
+
 def bucket_candidates(features: DataFrame, sources: DataFrame) -> DataFrame:
     """Distinct (source, candidate) pairs that share a bucket in at least one table.
 
     `sources` has ``source_id``; columns out: ``source_id, record_id, title, distance``.
+
+    The join key is (hash table, bucket, sub-partition): the rows of a large bucket are spread
+    over sub-partitions by a hash of their record id, and each source row is repeated once per
+    sub-partition of its bucket, so every task scores a bounded slice of a bucket.
     """
     src = features.join(sources.select(F.col("source_id").alias("record_id")).distinct(), "record_id", "left_semi")
     src = src.select(
@@ -62,7 +84,17 @@ def bucket_candidates(features: DataFrame, sources: DataFrame) -> DataFrame:
     cand = features.select(
         "record_id", "title", "vector", "buckets", F.posexplode("buckets").alias("hash_table", "bucket")
     )
-    joined = src.join(cand, ["hash_table", "bucket"])
+    splits = F.broadcast(bucket_splits(cand.select("hash_table", "bucket")))
+    n_sub = F.coalesce(F.col("n_sub"), F.lit(1).cast("long"))
+    cand = cand.join(splits, ["hash_table", "bucket"], "left").select(
+        "record_id", "title", "vector", "buckets", "hash_table", "bucket",
+        F.pmod(F.xxhash64("record_id"), n_sub).alias("sub"),
+    )
+    src = src.join(splits, ["hash_table", "bucket"], "left").select(
+        "source_id", "source_vector", "source_buckets", "hash_table", "bucket",
+        F.explode(F.sequence(F.lit(0).cast("long"), n_sub - 1)).alias("sub"),
+    )
+    joined = src.join(cand, ["hash_table", "bucket", "sub"])
     first_match = first_shared_position(F.col("source_buckets"), F.col("buckets"))
     return joined.where(first_match == F.col("hash_table") + 1).select(
         "source_id", "record_id", "title", euclidean(F.col("source_vector"), F.col("vector")).alias("distance")
