@@ -6,10 +6,10 @@ so every search runs once per distinct source and is joined back to the question
 
 Candidates of a source share a hash bucket with it in at least one hash table. The bucket join
 explodes (table, bucket) on both sides; a pair that matches in several tables is kept only at
-the first table where it matches, which removes duplicates without another shuffle. Buckets
-holding many rows (wide buckets put most rows in one) are split into hashed sub-partitions. Distances
-are computed in the JVM and the top k per source is a row-number filter, which Spark applies
-partially on each partition before the final shuffle.
+the first table where it matches. Sources and bucket rows are scored in cells of bounded size
+(operators.blocks), so a bucket holding most rows (wide buckets do) is spread over many tasks. Distances
+are computed per cell with NumPy, and the top k per source is a row-number filter over the
+cells' short lists, which Spark applies partially on each partition before the final shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.vectors import euclidean, first_shared_position
+from larder.operators.blocks import nearest_in_blocks, nearest_of, with_centre_distances
 
 NEIGHBOURS = 6
 SIMILAR = 5
@@ -48,31 +48,11 @@ def _ranked(pairs: DataFrame, k: int, key: str = "source_id") -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-# Bucket rows per task: a (hash table, bucket) holding more rows than this is split into
-# hashed sub-partitions for the bucket join, so a hot bucket never lands in a single task.
-BUCKET_ROWS_PER_TASK = 2_000
+def bucket_nearest(features: DataFrame, sources: DataFrame, k: int) -> DataFrame:
+    """Short lists of the nearest rows sharing a bucket with each source, in at least one table.
 
-
-def bucket_splits(exploded: DataFrame, rows_per_task: int = BUCKET_ROWS_PER_TASK) -> DataFrame:
-    """``hash_table, bucket, n_sub`` for every bucket with more than `rows_per_task` rows.
-
-    The result holds at most (rows x tables) / rows_per_task entries, whatever the data, which
-    is the bound that lets it be broadcast.
-    """
-    sizes = exploded.groupBy("hash_table", "bucket").agg(F.count(F.lit(1)).alias("rows"))
-    return sizes.where(F.col("rows") > rows_per_task).select(
-        "hash_table", "bucket", F.ceil(F.col("rows") / F.lit(rows_per_task)).cast("long").alias("n_sub")
-    )
-
-
-def bucket_candidates(features: DataFrame, sources: DataFrame) -> DataFrame:
-    """Distinct (source, candidate) pairs that share a bucket in at least one table.
-
-    `sources` has ``source_id``; columns out: ``source_id, record_id, title, distance``.
-
-    The join key is (hash table, bucket, sub-partition): the rows of a large bucket are spread
-    over sub-partitions by a hash of their record id, and each source row is repeated once per
-    sub-partition of its bucket, so every task scores a bounded slice of a bucket.
+    `sources` has ``source_id``; columns out: ``source_id, record_id, title, distance``, holding
+    at least the k nearest candidates per source.
     """
     src = features.join(sources.select(F.col("source_id").alias("record_id")).distinct(), "record_id", "left_semi")
     src = src.select(
@@ -81,24 +61,10 @@ def bucket_candidates(features: DataFrame, sources: DataFrame) -> DataFrame:
         F.col("buckets").alias("source_buckets"),
         F.posexplode("buckets").alias("hash_table", "bucket"),
     )
-    cand = features.select(
+    rows = features.select(
         "record_id", "title", "vector", "buckets", F.posexplode("buckets").alias("hash_table", "bucket")
     )
-    splits = F.broadcast(bucket_splits(cand.select("hash_table", "bucket")))
-    n_sub = F.coalesce(F.col("n_sub"), F.lit(1).cast("long"))
-    cand = cand.join(splits, ["hash_table", "bucket"], "left").select(
-        "record_id", "title", "vector", "buckets", "hash_table", "bucket",
-        F.pmod(F.xxhash64("record_id"), n_sub).alias("sub"),
-    )
-    src = src.join(splits, ["hash_table", "bucket"], "left").select(
-        "source_id", "source_vector", "source_buckets", "hash_table", "bucket",
-        F.explode(F.sequence(F.lit(0).cast("long"), n_sub - 1)).alias("sub"),
-    )
-    joined = src.join(cand, ["hash_table", "bucket", "sub"])
-    first_match = first_shared_position(F.col("source_buckets"), F.col("buckets"))
-    return joined.where(first_match == F.col("hash_table") + 1).select(
-        "source_id", "record_id", "title", euclidean(F.col("source_vector"), F.col("vector")).alias("distance")
-    )
+    return nearest_in_blocks(src, rows, ["hash_table", "bucket"], k)
 
 
 def approx_neighbors(features: DataFrame, sources: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -106,7 +72,7 @@ def approx_neighbors(features: DataFrame, sources: DataFrame, k: int = NEIGHBOUR
 
     Columns: ``source_id, rank, record_id, title, distance``.
     """
-    ranked = _ranked(bucket_candidates(features, sources), k)
+    ranked = _ranked(bucket_nearest(features, sources, k), k)
     return ranked.select("source_id", F.col("rank").cast("int").alias("rank"), "record_id", "title", "distance")
 
 
@@ -131,53 +97,38 @@ def similar_by_source(features: DataFrame, sources: DataFrame, k: int = NEIGHBOU
 # Phase 1 scores each source against its nearest cluster only, which gives an upper bound U on
 # its k-th best distance. Phase 2 scores it against every cluster whose lower bound is <= U, so
 # the result is exact, and tight clusters are skipped. The per-cluster centres and radii are a
-# bounded literal (one entry per cluster). A large cluster is split into sub-partitions by a
-# hash of the record id and the source side is repeated per sub-partition, so no single task
-# holds a whole hot cluster.
+# bounded literal (one entry per cluster). Sources and cluster rows are scored in cells of
+# bounded size (operators.blocks), so no single task holds a whole hot cluster.
 
-ROWS_PER_TASK = 20_000
 _SLACK = 1e-6
 
 
 def cluster_geometry(features: DataFrame) -> list[tuple[int, list[float], float, int]]:
-    """(cluster_id, centre, radius, rows) per stored cluster; one small row per cluster."""
+    """(cluster_id, centre, radius, rows) per stored cluster; one small row per cluster.
+
+    The centre is the mean vector, the radius the largest distance of a member to it.
+    """
     dims = features.select(F.posexplode("vector").alias("i", "x"), "cluster_id")
-    centres_df = dims.groupBy("cluster_id", "i").agg(F.avg("x").alias("x"))
     centres_rows = (
-        centres_df.groupBy("cluster_id")
+        dims.groupBy("cluster_id", "i")
+        .agg(F.avg("x").alias("x"))
+        .groupBy("cluster_id")
         .agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("c"))
         .collect()
     )
     centres = {r["cluster_id"]: [p["x"] for p in r["c"]] for r in centres_rows}
-    centre_map = F.create_map(
-        *[x for cid, c in centres.items() for x in (F.lit(cid), F.array(*[F.lit(float(v)) for v in c]))]
+    measured = with_centre_distances(
+        features.select("cluster_id", "vector"), [(cid, c, 0.0) for cid, c in sorted(centres.items())]
     )
+    own = F.filter("centres", lambda c: c["cluster_id"] == F.col("cluster_id"))
     stats = (
-        features.groupBy("cluster_id")
-        .agg(
-            F.max(euclidean(F.col("vector"), F.element_at(centre_map, F.col("cluster_id")))).alias("radius"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+        measured.groupBy("cluster_id")
+        .agg(F.max(F.get(own, 0)["distance"]).alias("radius"), F.count(F.lit(1)).alias("rows"))
         .collect()
     )
     return [(r["cluster_id"], centres[r["cluster_id"]], float(r["radius"] or 0.0), int(r["rows"])) for r in stats]
 
 
-def _salted_scores(features: DataFrame, pairs: DataFrame, splits: dict[int, int]) -> DataFrame:
-    """Join (source, cluster) pairs with that cluster's rows, split into sub-partitions."""
-    split_map = F.create_map(*[x for cid, n in splits.items() for x in (F.lit(cid), F.lit(n))])
-    n_sub = F.coalesce(F.element_at(split_map, F.col("cluster_id")), F.lit(1))
-    rows = features.select(
-        "cluster_id", "record_id", "title", "vector",
-        F.pmod(F.xxhash64("record_id"), n_sub).alias("sub"),
-    )
-    probes = pairs.withColumn("sub", F.explode(F.sequence(F.lit(0).cast("long"), (n_sub - 1).cast("long"))))
-    joined = probes.join(rows, ["cluster_id", "sub"])
-    return joined.where(F.col("title") != F.col("source_title")).select(
-        "source_id", "record_id", "title", euclidean(F.col("source_vector"), F.col("vector")).alias("distance")
-    )
-
-
 def exact_nearest(features: DataFrame, sources: DataFrame, k: int = SIMILAR) -> DataFrame:
     """The k rows nearest to each source over all rows whose title differs from the source's.
 
@@ -185,7 +136,7 @@ def exact_nearest(features: DataFrame, sources: DataFrame, k: int = SIMILAR) ->
     ordered by distance rounded to 6 places, then record id.
     """
     geometry = cluster_geometry(features)
-    splits = {cid: max(1, -(-rows // ROWS_PER_TASK)) for cid, _, _, rows in geometry}
+    rows = features.select("cluster_id", "record_id", "title", "vector")
     src = features.join(
         sources.select(F.col("source_id").alias("record_id")).distinct(), "record_id", "left_semi"
     ).select(
@@ -193,22 +144,14 @@ def exact_nearest(features: DataFrame, sources: DataFrame, k: int = SIMILAR) ->
         F.col("vector").alias("source_vector"),
         F.col("title").alias("source_title"),
     )
-    bounds = F.array(
-        *[
-            F.struct(
-                euclidean(F.col("source_vector"), F.array(*[F.lit(float(v)) for v in centre])).alias("centre_distance"),
-                F.lit(cid).alias("cluster_id"),
-                F.lit(radius).alias("radius"),
-            )
-            for cid, centre, radius, _ in geometry
-        ]
+    src = with_centre_distances(
+        src, [(cid, centre, radius) for cid, centre, radius, _ in sorted(geometry)], "source_vector", "bounds"
     )
-    src = src.withColumn("bounds", bounds)
     # Phase 1: the nearest cluster gives an upper bound on the k-th distance.
     first = src.select(
-        "source_id", "source_vector", "source_title", F.array_min("bounds")["cluster_id"].alias("cluster_id")
+        "source_id", "source_vector", "source_title", nearest_of("bounds")["cluster_id"].alias("cluster_id")
     )
-    top1 = _ranked(_salted_scores(features, first, splits), k)
+    top1 = _ranked(nearest_in_blocks(first, rows, ["cluster_id"], k), k)
     upper = top1.groupBy("source_id").agg(
         F.max("distance").alias("kth"), F.count(F.lit(1)).alias("found")
     )
@@ -219,9 +162,9 @@ def exact_nearest(features: DataFrame, sources: DataFrame, k: int = SIMILAR) ->
         .select("source_id", "source_vector", "source_title", limit.alias("limit"), F.explode("bounds").alias("b"))
         .where(
             F.col("limit").isNull()
-            | (F.greatest(F.col("b.centre_distance") - F.col("b.radius"), F.lit(0.0)) <= F.col("limit"))
+            | (F.greatest(F.col("b.distance") - F.col("b.radius"), F.lit(0.0)) <= F.col("limit"))
         )
         .select("source_id", "source_vector", "source_title", F.col("b.cluster_id").alias("cluster_id"))
     )
-    ranked = _ranked(_salted_scores(features, pairs, splits), k)
+    ranked = _ranked(nearest_in_blocks(pairs, rows, ["cluster_id"], k), k)
     return ranked.select("source_id", F.col("rank").cast("int").alias("rank"), "record_id", "title", "distance")
