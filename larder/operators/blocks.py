@@ -114,13 +114,36 @@ def nearest_in_blocks(
     is scored only in the first hash table where it shares a bucket). `rows` has the `keys`,
     ``record_id, title, vector`` and ``buckets`` when sources carry theirs.
 
-    A block whose sources or rows exceed the cell sizes is split into a grid; the split counts
-    are kept only for such blocks, at most (rows / cell size) entries, which bounds the
-    broadcast.
+    A block whose sources or rows exceed the cell sizes is split into a grid (grid_cells).
+    """
+    src, rws, cell = grid_cells(
+        sources, rows, keys, "source_id", "record_id", source_rows or SOURCE_ROWS, row_rows or ROW_ROWS
+    )
+    return src.groupBy(*cell).cogroup(rws.groupBy(*cell)).applyInPandas(_cell(k), OUTPUT_SCHEMA)
+
+
+def grid_cells(
+    sources: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    source_key: str,
+    row_key: str,
+    source_rows: int,
+    row_rows: int,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a blocked computation laid out in cells of bounded size.
+
+    A block (equal `keys`) with more than `source_rows` sources or `row_rows` rows is cut into
+    a grid: sources go to one of `a` source parts by a hash of `source_key` and are copied to
+    every row part; rows go to one of `b` row parts by a hash of `row_key` and are copied to
+    every source part. Each (block, source part, row part) cell then meets every pair of its
+    block once. The split counts are kept only for blocks that need a grid, at most one entry
+    per `source_rows` sources; that table joins both sides (broadcast when adaptive execution
+    finds it small).
+
+    Returns the two sides, hash-partitioned alike by cell, and the cell columns.
     """
     keys = list(keys)
-    source_rows = source_rows or SOURCE_ROWS
-    row_rows = row_rows or ROW_ROWS
     src_n = sources.groupBy(*keys).agg(F.count(F.lit(1)).alias("ns"))
     row_n = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("nr"))
     grid = (
@@ -132,26 +155,24 @@ def nearest_in_blocks(
         )
         .where((F.col("a") > 1) | (F.col("b") > 1))
     )
-    grid = F.broadcast(grid)
     a = F.coalesce(F.col("a"), F.lit(1).cast("long"))
     b = F.coalesce(F.col("b"), F.lit(1).cast("long"))
     src = (
         sources.join(grid, keys, "left")
-        .withColumn("src_part", F.pmod(F.xxhash64("source_id"), a))
+        .withColumn("src_part", F.pmod(F.xxhash64(source_key), a))
         .withColumn("row_part", F.explode(F.sequence(F.lit(0).cast("long"), b - 1)))
         .drop("a", "b")
     )
     rws = (
         rows.join(grid, keys, "left")
-        .withColumn("row_part", F.pmod(F.xxhash64("record_id"), b))
+        .withColumn("row_part", F.pmod(F.xxhash64(row_key), b))
         .withColumn("src_part", F.explode(F.sequence(F.lit(0).cast("long"), a - 1)))
         .drop("a", "b")
     )
     cell = [*keys, "src_part", "row_part"]
     # Both sides are laid out alike by cell, so the cogroup needs no further exchange, and the
     # cell count is not cut down by adaptive coalescing of these small inputs.
-    src, rws = spread(src, *cell), spread(rws, *cell)
-    return src.groupBy(*cell).cogroup(rws.groupBy(*cell)).applyInPandas(_cell(k), OUTPUT_SCHEMA)
+    return spread(src, *cell), spread(rws, *cell), cell
 
 
 def with_centre_distances(

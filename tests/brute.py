@@ -90,6 +90,31 @@ def recommend(records: dict, vocab: dict, queries: pd.DataFrame, k: int = 5):
     return out
 
 
+def record_neighbours(records: dict, vocab: dict, k: int = 5):
+    """(record_id, rank) -> (neighbor_id, score): every pair of records scored."""
+    ids = np.array(sorted(records), dtype=np.int64)
+    counts = np.zeros((len(ids), len(vocab)))
+    for row, rid in enumerate(ids):
+        for t in records[int(rid)][2]:
+            if t in vocab:
+                counts[row, vocab[t][0]] += 1
+    norms = np.sqrt((counts * counts).sum(axis=1))
+    dots = counts @ counts.T
+    out = {}
+    for a in range(len(ids)):
+        if norms[a] == 0:
+            continue
+        cands = [
+            (-round(dots[a, b] / (norms[a] * norms[b]), 6), int(ids[b]), dots[a, b] / (norms[a] * norms[b]))
+            for b in np.flatnonzero(dots[a] > 0)
+            if b != a
+        ]
+        cands.sort()
+        for rank, (_, rid, s) in enumerate(cands[:k], 1):
+            out[(int(ids[a]), rank)] = (rid, s)
+    return out
+
+
 def sources(features: pd.DataFrame) -> dict[str, int]:
     """title -> lowest record id."""
     return features.groupby("title")["record_id"].min().to_dict()

@@ -108,3 +108,39 @@ def test_duplicate_titles(spark, root, records):
     }
     got = {r.title: (r.records, r.first_record_id, r.distinct_lists) for r in corpus.duplicate_titles(spark, root).collect()}
     assert got == expected
+
+
+def _check_neighbours(got_rows, expected):
+    got = {(r.record_id, r.rank): (r.neighbor_id, r.score) for r in got_rows}
+    assert set(got) == set(expected)
+    for key, (rid, score) in expected.items():
+        assert got[key][0] == rid, key
+        assert math.isclose(got[key][1], score, abs_tol=1e-9)
+
+
+def test_ingredient_neighbors(spark, root, records):
+    expected = brute.record_neighbours(records, brute.vocabulary(records))
+    _check_neighbours(corpus.ingredient_neighbors(spark, root).collect(), expected)
+
+
+def test_ingredient_neighbors_in_grid_cells(spark, root, records, monkeypatch):
+    """Term blocks far larger than a cell are cut into grids, with equal answers."""
+    from larder.operators import cosine
+
+    monkeypatch.setattr(cosine, "SOURCE_ROWS", 64)
+    monkeypatch.setattr(cosine, "ROW_ROWS", 256)
+    expected = brute.record_neighbours(records, brute.vocabulary(records))
+    _check_neighbours(corpus.ingredient_neighbors(spark, root).collect(), expected)
+
+
+def test_first_k_breaks_ties_by_column():
+    import numpy as np
+
+    from larder.operators.cosine import first_k
+
+    keys = np.array([[5, 7, 7, 7, -1, 7], [-1, -1, 3, -1, -1, -1], [1, 1, 1, 1, 1, 1]])
+    assert first_k(keys, 2).tolist() == [
+        [False, True, True, False, False, False],
+        [False, False, True, False, False, False],
+        [True, True, False, False, False, False],
+    ]
