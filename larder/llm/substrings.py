@@ -142,7 +142,7 @@ def _repeated(bundles: DataFrame, window: int, length: int, before: int | None,
 
 
 def _seen_earlier(bundles: DataFrame, window: int, before: int | None, known: DataFrame | None) -> DataFrame:
-    """(bundle, run, check): windows of a bundle whose first occurrence lies in another bundle."""
+    """(bundle, run): windows of a bundle whose first occurrence lies in another bundle."""
 
     def windows(texts: pa.Table, known: pa.Table | None) -> pa.Table:
         old = known["run"].to_numpy().view(np.uint64) if known is not None else None
@@ -150,7 +150,7 @@ def _seen_earlier(bundles: DataFrame, window: int, before: int | None, known: Da
         for a, piece in _slices(texts["text"], window) if len(texts) else ():
             found.add(piece, np.flatnonzero(_candidates(piece, before, old)), texts["doc_id"], a)
         order, leader = found.grouped()
-        first = order[leader == np.arange(len(order))]
+        first = np.sort(order[leader == np.arange(len(order))])  # in document order the rows compress better
         bundle = texts["bundle"][0].as_py() if len(texts) else 0
         return pa.table({
             "bundle": np.full(len(first), bundle, np.int64), "run": found.run[first], "check": found.check[first].astype(np.int32),
@@ -158,7 +158,7 @@ def _seen_earlier(bundles: DataFrame, window: int, before: int | None, known: Da
 
     found = _by_bundle(bundles, known, windows, "bundle long, run long, check int, doc long, place int")
     first = F.min(F.struct("doc", "place")).over(Window.partitionBy("run", "check"))
-    return found.withColumn("first", first).where("first.doc != doc or first.place != place").select("bundle", "run", "check")
+    return found.withColumn("first", first).where("first.doc != doc or first.place != place").select("bundle", "run")
 
 
 class _Windows:
@@ -205,7 +205,7 @@ def _strip(texts: pa.Table, seen: pa.Table, window: int) -> pa.Table:
         found = _Windows()
         for a, piece in slices:
             found.add(piece, np.arange(len(piece.whole)), texts["doc_id"], a)
-        removed = np.isin(_pairs(found.run, found.check), _pairs(seen["run"].to_numpy(), seen["check"].to_numpy()))
+        removed = np.isin(found.run, seen["run"].to_numpy())
         order, leader = found.grouped()
         doc, place = found.doc[order], found.place[order]
         removed[order] |= (doc != doc[leader]) | (place != place[leader])
@@ -225,7 +225,3 @@ def _strip(texts: pa.Table, seen: pa.Table, window: int) -> pa.Table:
     stripped = texts.drop_columns("bundle").set_column(1, "text", pa.array(out, pa.binary()).cast(pa.string()))
     return stripped.append_column("n_words", pa.array(n_words)).append_column("n_removed", pa.array(n_removed))
 
-
-def _pairs(run: np.ndarray, check: np.ndarray) -> np.ndarray:
-    """One value for both hashes of a window."""
-    return mix(run.astype(np.int64).view(np.uint64) ^ (check.astype(np.uint64) << np.uint64(32)))
