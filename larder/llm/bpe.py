@@ -6,8 +6,9 @@ import heapq
 import json
 import re
 import unicodedata
-from itertools import chain
+from array import array
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -37,12 +38,15 @@ class WordBpe:
         self.suffix: str = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.special.items()}
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, (a, b) in enumerate(model["merges"]):
-            self.merges[self.ids[a], self.ids[b]] = rank, self.ids[a + b]
-        self.letters = {b: c for c, b in byte_alphabet().items()}
+        # rank of each pair that merges, and the id that each rank makes
+        self.merges = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.merged = [self.ids[a + b] for a, b in model["merges"]]
+        letters = [c for c, _ in sorted(byte_alphabet().items(), key=lambda x: x[1])]
+        self.inner, self.final = [self.ids[c] for c in letters], [self.ids[c + self.suffix] for c in letters]
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        # ids of known texts as 32-bit integers: bytes cost the garbage collector nothing
+        self.chunks: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def word(self, word: str) -> list[int]:
         """Ids of one word.
@@ -50,73 +54,90 @@ class WordBpe:
         `parts` holds the ids between the word's remaining boundaries and `ranks` that of each
         adjacent pair. The lowest rank's boundary goes, and the ranks beside it are looked up anew.
         """
-        symbols = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
-        symbols[-1] += self.suffix
-        parts = [self.ids[s] for s in symbols if s in self.ids]
+        raw = word.encode("utf-8", "surrogatepass")
+        parts = [self.inner[b] for b in raw]
+        parts[-1] = self.final[raw[-1]]
         if len(parts) > SHORT:
             return self._long_word(parts)
-        find, none = self.merges.get, (_NEVER, 0)
-        ranks = [find(p, none)[0] for p in zip(parts, parts[1:])]
+        rank_of = self.merges.get
+        ranks = [rank_of(p, _NEVER) for p in zip(parts, parts[1:])]
         while ranks:
             lowest = min(ranks)
             if lowest == _NEVER:
                 break
             i = ranks.index(lowest)
-            parts[i] = self.merges[parts[i], parts[i + 1]][1]
+            parts[i] = self.merged[lowest]
             del parts[i + 1], ranks[i]
             if i < len(ranks):
-                ranks[i] = find((parts[i], parts[i + 1]), none)[0]
+                ranks[i] = rank_of((parts[i], parts[i + 1]), _NEVER)
             if i:
-                ranks[i - 1] = find((parts[i - 1], parts[i]), none)[0]
+                ranks[i - 1] = rank_of((parts[i - 1], parts[i]), _NEVER)
         return parts
 
     def _long_word(self, parts: list[int]) -> list[int]:
         """The same merges in the same order for a word too long to be scanned again and again."""
         n = len(parts)
         after, ahead = [*range(1, n), -1], [*range(-1, n - 1)]
-        queue = [(self.merges[p][0], i, *p) for i, p in enumerate(zip(parts, parts[1:])) if p in self.merges]
+        queue = [(self.merges[p], i, *p) for i, p in enumerate(zip(parts, parts[1:])) if p in self.merges]
         heapq.heapify(queue)
         while queue:
-            _, i, a, b = heapq.heappop(queue)
+            rank, i, a, b = heapq.heappop(queue)
             j = after[i]
             if j < 0 or parts[i] != a or parts[j] != b:
                 continue
-            parts[i], parts[j] = self.merges[a, b][1], -1
+            parts[i], parts[j] = self.merged[rank], -1
             after[i] = after[j]
             if after[j] >= 0:
                 ahead[after[j]] = i
             for left, right in ((ahead[i], i), (i, after[i])):
                 if left >= 0 and right >= 0 and (parts[left], parts[right]) in self.merges:
                     pair = parts[left], parts[right]
-                    heapq.heappush(queue, (self.merges[pair][0], left, *pair))
+                    heapq.heappush(queue, (self.merges[pair], left, *pair))
         return [p for p in parts if p >= 0]
 
-    def chunk(self, chunk: str) -> tuple[int, ...]:
+    def chunk(self, chunk: str) -> bytes:
         """Ids of a run of text without white space."""
-        found = tuple(chain.from_iterable(map(self.word, _WORDS.findall(chunk))))
-        if len(self.chunks) >= REMEMBERED:
-            self.chunks.clear()
-        if len(chunk) <= SHORT:
-            self.chunks[chunk] = found
+        if chunk.isalpha():
+            found = array("i", self.word(chunk)).tobytes()
+        else:
+            found = b""
+            for word in _WORDS.findall(chunk):
+                ids = self.words.get(word)
+                if ids is None:
+                    ids = array("i", self.word(word)).tobytes()
+                    _remember(self.words, word, ids)
+                found += ids
+        _remember(self.chunks, chunk, found)
         return found
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text; a special token in it counts as that token."""
+        return np.frombuffer(self._encode(text), np.int32)
+
+    def _encode(self, text: str) -> bytes:
         if self.cut and any(s in text for s in self.special):
             parts = self.cut.split(text)
-            return [i for k, part in enumerate(parts) for i in ([self.special[part]] if k % 2 else self.encode(part))]
+            return b"".join(array("i", [self.special[part]]).tobytes() if k % 2 else self._encode(part) for k, part in enumerate(parts))
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower case letter by letter, whatever follows
         text = text.lower()
         chunks = [c for c in _BLANKS.split(text) if c] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
         known = self.chunks.get
-        return list(chain.from_iterable([known(c) or self.chunk(c) for c in chunks]))
+        return b"".join([known(c) or self.chunk(c) for c in chunks])
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of the ids, joined by spaces: these vocabularies carry no other decoder."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
+def _remember(known: dict[str, bytes], text: str, ids: bytes) -> None:
+    """Keep the ids of a short text; what is kept stays bounded."""
+    if len(known) >= REMEMBERED:
+        known.clear()
+    if len(text) <= SHORT:
+        known[text] = ids
+
+
 _loaded: dict[str, WordBpe] = {}
 
 
@@ -133,7 +154,9 @@ def encode(text: Column | str, tokenizer: str) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
         bpe = load(tokenizer)
-        return pa.array([bpe.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        found = [bpe.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
     return ids(text)
 
@@ -144,6 +167,6 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
     @F.arrow_udf(StringType())
     def text(ids: pa.Array) -> pa.Array:
         bpe = load(tokenizer)
-        return pa.array([bpe.decode(i.as_py() or []) for i in ids], pa.string())
+        return pa.array([bpe.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
 
     return text(ids)
