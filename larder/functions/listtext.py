@@ -58,7 +58,8 @@ def parse_list_python(text: str | None) -> list[str | None] | None:
         try:
             with warnings.catch_warnings():
                 warnings.simplefilter("ignore")
-                value = ast.literal_eval(token)
+                # Two escapes can make one character; half of such a pair is not text.
+                value = ast.literal_eval(token).encode("utf-16", "surrogatepass").decode("utf-16")
         except (ValueError, SyntaxError, MemoryError, RecursionError):
             return None
         items.append(value)
@@ -80,11 +81,6 @@ def _plain_elements(text: Column) -> Column:
     )
 
 
-def is_list_text(text: Column) -> Column:
-    """True when the text has the shape of a list (escapes are checked by parse_list_text)."""
-    return F.coalesce(text.rlike(JVM_LIST_PATTERN), F.lit(False))
-
-
 def parse_list_text(text: Column) -> Column:
     """array<string> of the list's items in order (null items kept), or null if invalid."""
     escaped = F.coalesce(text.contains("\\"), F.lit(False))

@@ -4,8 +4,7 @@ Terms compare exactly: case, white space and Unicode form matter. A record's ter
 computed inside its own row (array functions, no shuffle), so the postings table is produced
 map-side and only the per-term totals are shuffled, with partial aggregation.
 
-The vocabulary is capped at `max_terms` (262,144 by default), which bounds its size; that bound
-is what makes it safe to broadcast it into the joins below.
+The vocabulary grows with the corpus, so joins with it are left to Spark to plan by size.
 """
 
 from __future__ import annotations
@@ -46,25 +45,30 @@ def term_statistics(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def fit_vocabulary(
-    records: DataFrame, min_df: int = MIN_DF, max_terms: int = MAX_TERMS, by: Sequence[str] = ()
+    records: DataFrame, min_df: int = MIN_DF, max_terms: int | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Terms in at least `min_df` records, ordered by tf descending then term (code points);
-    term_id is the 0-based position; at most `max_terms` per `by` group.
+    term_id is the 0-based position. With `max_terms`, only the first so many per `by` group.
+
+    Terms are numbered within groups of equal tf and first letters; only the sizes of those
+    groups are put in order as a whole.
 
     Columns: the `by` columns, ``term, term_id, tf, df``.
     """
-    stats = term_statistics(records, by).where(F.col("df") >= min_df)
-    order = Window.partitionBy(*by).orderBy(F.col("tf").desc(), F.col("term"))
-    # Filtering on the row number itself lets Spark keep only the top terms per partition
-    # before the final sort (a partial window group limit).
-    ranked = stats.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= max_terms)
-    return ranked.select(
+    stats = term_statistics(records, by).where(F.col("df") >= min_df).withColumn("head", F.substring("term", 1, 2))
+    group = [*by, "tf", "head"]
+    before = Window.partitionBy(*by).orderBy(F.col("tf").desc(), F.col("head")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stats.groupBy(*group).agg(F.count(F.lit(1)).alias("terms"))
+    starts = sizes.select(*group, F.coalesce(F.sum("terms").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("term")) - 1
+    numbered = stats.withColumn("place", place).join(starts, group).select(
         *by,
         "term",
-        (F.col("rn") - 1).cast("int").alias("term_id"),
+        (F.col("start") + F.col("place")).cast("int").alias("term_id"),
         F.col("tf").cast("long").alias("tf"),
         F.col("df").cast("long").alias("df"),
     )
+    return numbered if max_terms is None else numbered.where(F.col("term_id") < max_terms)
 
 
 def vocabulary_sizes(vocabulary: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -73,7 +77,7 @@ def vocabulary_sizes(vocabulary: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def count_vectors(records: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Posting rows ``record_id, term, n`` for vocabulary terms only (raw counts, no weighting)."""
-    vocab = F.broadcast(vocabulary.select(*by, "term"))
+    vocab = vocabulary.select(*by, "term")
     return record_terms(records, keep=("record_id", *by)).join(vocab, [*by, "term"], "left_semi")
 
 
@@ -81,10 +85,10 @@ def record_norms(records: DataFrame, vocabulary: DataFrame, by: Sequence[str] =
     """Per record: squared_norm = sum of n^2 over vocabulary terms, terms = distinct vocabulary
     terms. Records with no vocabulary term get 0 and 0.
 
-    The membership test is a broadcast left join on the exploded terms, followed by one
+    The membership test is a left join on the exploded terms, followed by one
     aggregation per record; records without terms are kept by the outer explode.
     """
-    vocab = F.broadcast(vocabulary.select(*by, "term", F.lit(True).alias("known")))
+    vocab = vocabulary.select(*by, "term", F.lit(True).alias("known"))
     exploded = records.select(
         "record_id", *by, "title", F.explode_outer(term_counts(F.col("items"))).alias("tc")
     ).select("record_id", *by, "title", F.col("tc.term").alias("term"), F.col("tc.n").alias("n"))

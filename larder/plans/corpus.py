@@ -64,9 +64,9 @@ def duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
     return rec_ops.duplicate_titles(clean_corpus(spark, root))
 
 
-def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    """term, term_id, tf, df of the clean corpus."""
-    return voc.fit_vocabulary(clean_corpus(spark, root))
+def fit_vocabulary(spark: SparkSession, root: str, max_terms: int = voc.MAX_TERMS) -> DataFrame:
+    """term, term_id, tf, df of the clean corpus: its first `max_terms` terms."""
+    return voc.fit_vocabulary(clean_corpus(spark, root), max_terms=max_terms)
 
 
 def count_vectors(spark: SparkSession, root: str) -> DataFrame:

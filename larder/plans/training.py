@@ -89,7 +89,7 @@ def fresh_hash_neighbors(spark: SparkSession, root: str) -> DataFrame:
 def vocabulary_model(vocabulary: DataFrame) -> CountVectorizerModel:
     """The vocabulary as an MLlib count-vector model (terms in term_id order).
 
-    The vocabulary is capped at max_terms, so the list that passes through the driver is bounded.
+    An MLlib model is an object of the driver, so the whole list of terms passes through it.
     """
     terms = [r.term for r in vocabulary.orderBy("term_id").select("term").collect()]
     return CountVectorizerModel.from_vocabulary(terms, inputCol="items", outputCol="counts")

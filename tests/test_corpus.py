@@ -35,6 +35,11 @@ def test_count_records(spark, root, records):
         assert got[b] == (len(grp), complete, clean)
 
 
+def test_term_limit_keeps_the_first_terms(spark, root):
+    whole = {(r.term_id, r.term) for r in corpus.fit_vocabulary(spark, root).collect()}
+    assert {(r.term_id, r.term) for r in corpus.fit_vocabulary(spark, root, max_terms=7).collect()} == {x for x in whole if x[0] < 7}
+
+
 def test_fit_vocabulary(spark, root, records):
     expected = brute.vocabulary(records)
     got = {r.term: (r.term_id, r.tf, r.df) for r in corpus.fit_vocabulary(spark, root).collect()}

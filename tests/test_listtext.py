@@ -57,3 +57,10 @@ def test_spark_parser_matches_cases(spark):
         assert got[i][0] == expected, CASES[i]
         assert got[i][1] == (expected if expected is not None else [])
     assert got[len(CASES)] == (None, [])
+
+
+def test_surrogate_escapes(spark):
+    """Made-up lists: a pair of escapes is one character, half a pair makes the text invalid."""
+    rows = [(0, r'["\ud83d\ude00"]'), (1, r'["\ud83d"]')]
+    got = spark.createDataFrame(rows, "i int, t string").select("i", parse_list_text(F.col("t")).alias("items")).orderBy("i").collect()
+    assert [r["items"] for r in got] == [["\U0001f600"], None]

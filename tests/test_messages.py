@@ -6,6 +6,9 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from larder.functions.payloads import payload_variant
 from larder.plans import ingest, messages
 from tests import brute
 
@@ -61,3 +64,11 @@ def test_ingest_counts(spark, root):
     assert (row.read_rows, row.complete_rows, row.published_rows, row.rejected_rows) == (
         len(source), len(complete), published, len(complete) - published
     )
+
+
+def test_text_behind_the_object_is_not_decodable(spark):
+    """Made-up payloads: one JSON object and nothing else."""
+    texts = ['{"Title":"a"}', ' {"Title":"a"}\n', '{"Title":"a"} junk', '{"Title":"a"}{"Title":"b"}', '{"Title":"a"},{"Title":"b"}', '{"Title":"a"}]', '{"Title":"a"}}', '["a"]', ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = df.select("i", payload_variant(F.col("t").cast("binary")).isNotNull().alias("ok")).orderBy("i").collect()
+    assert [r.ok for r in got] == [True, True] + [False] * 7
