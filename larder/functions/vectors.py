@@ -1,46 +1,10 @@
-"""Dense-vector arithmetic on ``array<double>`` columns, evaluated in the JVM."""
+"""Conditions on ``array<double>`` columns, evaluated in the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Sum of squared coordinate differences (null if the lengths differ)."""
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(diffs, F.lit(0.0).cast("double"), lambda acc, d: acc + d)
-
-
-def euclidean(a: Column, b: Column) -> Column:
-    return F.sqrt(squared_distance(a, b))
-
-
 def is_zero_vector(v: Column) -> Column:
     return F.forall(v, lambda x: x == 0.0)
-
-
-def literal_vector(values: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(x)) for x in values]).cast("array<double>")
-
-
-def nearest_centre(v: Column, centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """struct<distance, cluster_id> of the nearest centre; ties go to the lower cluster id.
-
-    `centres` is a small, bounded list (one entry per cluster) that is inlined as a literal, so
-    the assignment is a map-side expression with no join.
-    """
-    candidates = F.array(
-        *[
-            F.struct(euclidean(v, literal_vector(c)).alias("distance"), F.lit(int(cid)).alias("cluster_id"))
-            for cid, c in centres
-        ]
-    )
-    return F.array_min(candidates)
-
-
-def first_shared_position(a: Column, b: Column) -> Column:
-    """1-based position of the first index where both arrays hold the same value, 0 if none."""
-    return F.coalesce(F.array_position(F.zip_with(a, b, lambda x, y: x == y), True), F.lit(0))

@@ -7,9 +7,10 @@ many cells of bounded size, each in its own task. Inside a cell, distances are o
 NumPy computation over Arrow batches, and only a short list per source leaves the cell; the
 final ranking is a Spark window over those lists.
 
-A cell keeps, per source, every row whose distance is within `TIE_MARGIN` of its k-th smallest
-distance, so the exact ranking by rounded distance and record id, done afterwards in Spark, sees
-every row that could take one of the first k places.
+A cell keeps, per source, the rows whose distance is within `TIE_MARGIN` of its k-th smallest
+distance, and of rows at exactly the same distance only the k with the lowest record ids. So the
+exact ranking by rounded distance and record id, done afterwards in Spark, sees every row that
+could take one of the first k places, and many equal vectors don't leave a cell together.
 """
 
 from __future__ import annotations
@@ -53,6 +54,13 @@ def _stack(values: pd.Series, dtype=np.float64) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=dtype) for v in values])
 
 
+def _lowest_ids(idx: np.ndarray, dist: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Of the rows `idx`, the k with the lowest ids at each distance."""
+    idx = idx[np.lexsort((ids[idx], dist[idx]))]
+    first = np.searchsorted(dist[idx], dist[idx], side="left")
+    return idx[np.arange(idx.size) - first < k]
+
+
 def _cell(k: int):
     def score(src: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if src.empty or rows.empty:
@@ -79,7 +87,7 @@ def _cell(k: int):
                 continue
             if idx.size > k:
                 kth = np.partition(dist[idx], k - 1)[k - 1]
-                idx = idx[dist[idx] <= kth + TIE_MARGIN]
+                idx = _lowest_ids(idx[dist[idx] <= kth + TIE_MARGIN], dist, r_ids, k)
             out_src.append(np.full(idx.size, src["source_id"].iloc[i], dtype=np.int64))
             out_rec.append(r_ids[idx])
             out_title.append(r_titles[idx])

@@ -43,12 +43,14 @@ def fit_term_embeddings(
 ) -> Word2VecModel:
     """Skip-gram embeddings with each record's items, in order, as one sentence."""
     partitions = num_partitions or records.sparkSession.sparkContext.defaultParallelism
+    longest = records.agg(F.max(F.size("items"))).first()[0] or 1
     w2v = Word2Vec(
         vectorSize=dimensions,
         minCount=min_count,
         windowSize=window,
         seed=seed,
         numPartitions=partitions,
+        maxSentenceLength=max(longest, 1),  # a list is one sentence, however long
         inputCol="items",
         outputCol="embedding",
     )
@@ -94,12 +96,10 @@ def fit_kmeans(
 ) -> KMeansModel:
     """Euclidean k-means on the (unnormalised) vectors.
 
-    With fewer rows than k, k is lowered to the row count (at least 2); k-means may also return
-    fewer centres than asked when vectors repeat.
+    There are fewer centres than k where there are fewer different vectors.
     """
     parts = partitions or vectors.sparkSession.sparkContext.defaultParallelism
     rows = _ordered(vectors.select("record_id", array_to_vector("vector").alias("features")), parts)
-    k = max(2, min(k, rows.count()))
     return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(rows)
 
 

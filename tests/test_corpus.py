@@ -70,8 +70,8 @@ def test_recommend_top_k(spark, root, records):
         assert got[key][2] == records[rid][1]
 
 
-def test_recommend_top_k_in_broadcast_slices(spark, root, records, monkeypatch):
-    """A question table too large to broadcast at once is scored in slices, with equal answers."""
+def test_recommend_top_k_without_broadcast(spark, root, records, monkeypatch):
+    """A question table too large to broadcast is joined by a shuffle, with equal answers."""
     from larder.operators import recommend
 
     monkeypatch.setattr(recommend, "MAX_BROADCAST_SET_TERMS", 40)
