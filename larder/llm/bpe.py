@@ -194,6 +194,7 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
 
     @F.arrow_udf(StringType())
     def text(ids: pa.Array) -> pa.Array:
-        return load(tokenizer).decode(ids).fill_null("").cast(pa.string())
+        return load(tokenizer).decode(ids).cast(pa.string())
 
-    return text(ids)
+    # the coalesce also keeps Spark from encoding again where `ids` comes from `encode`
+    return text(F.coalesce(ids, F.array().cast("array<int>")))
