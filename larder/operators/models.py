@@ -100,7 +100,9 @@ def fit_kmeans(
     """
     parts = partitions or vectors.sparkSession.sparkContext.defaultParallelism
     rows = _ordered(vectors.select("record_id", array_to_vector("vector").alias("features")), parts)
-    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(rows)
+    # the block solver fails where there are fewer centres than k
+    kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, solver="row", featuresCol="features", predictionCol="cluster_id")
+    return kmeans.fit(rows)
 
 
 def cluster_centres(model: KMeansModel) -> list[tuple[int, list[float]]]:

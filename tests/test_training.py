@@ -115,3 +115,10 @@ def test_trained_clusters_cover_records(spark, root, records):
         F.count("*").alias("n"), F.min("cluster_id").alias("lo"), F.max("cluster_id").alias("hi")
     ).first()
     assert got.n == len(records) and got.lo >= 0 and got.hi < 20
+
+
+def test_kmeans_on_fewer_vectors_than_clusters(spark):
+    rows = [(i, [float(i % 3), 1.0]) for i in range(12)]
+    vectors = spark.createDataFrame(rows, "record_id long, vector array<double>")
+    got = md.assign_to_model(vectors, md.fit_kmeans(vectors)).select("record_id", "cluster_id").collect()
+    assert len({(r.record_id % 3, r.cluster_id) for r in got}) == 3
