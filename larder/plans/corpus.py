@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import batches as batch_ops
-from larder.operators import cosine
+from larder.operators import cooccurrence, cosine
 from larder.operators import recommend as rec
 from larder.operators import records as rec_ops
 from larder.operators import vocabulary as voc
@@ -113,6 +113,11 @@ def ingredient_neighbors(spark: SparkSession, root: str, k: int = cosine.K) -> D
     return cosine.term_block_neighbors(vectors, k)
 
 
+def items_used_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every known item, the five others that records most typically combine with it."""
+    return cooccurrence.items_used_together(clean_corpus(spark, root, reuse=True))
+
+
 def cumulative_batches(spark: SparkSession, root: str, versions: int = VERSIONS) -> DataFrame:
     """Batch rows of each growing version: version, record_id, batch_id (repeats kept)."""
     return batch_ops.cumulative_versions(_batches(spark, root), versions).select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.listtext import parse_list_text
 from larder.operators import batches as bt
+from larder.operators import cooccurrence
 from larder.operators import models as md
 from larder.operators import neighbors as nb
 from larder.operators import recommend as rec
@@ -64,6 +65,13 @@ def trained_clusters(spark: SparkSession, root: str) -> DataFrame:
     return md.assign_to_model(vectors, md.fit_kmeans(vectors)).select("record_id", "title", "cluster_id")
 
 
+def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The five items that set each freshly learned cluster apart from the whole corpus."""
+    folder = run_dir(spark, "clusters")
+    trained_clusters(spark, root).select("record_id", "cluster_id").write.parquet(folder)
+    return cooccurrence.cluster_profiles(clean_corpus(spark, root).join(spark.read.parquet(folder), "record_id"))
+
+
 def trained_similar_recipes(spark: SparkSession, root: str) -> DataFrame:
     """Question 2 against freshly trained embeddings and hash buckets of the clean records."""
     vectors = _trained_vectors(spark, root)
@@ -130,25 +138,40 @@ def train_version(corpus: DataFrame, folder: str) -> int:
     return size
 
 
-def train_model_versions(spark: SparkSession, root: str, versions: int = VERSIONS) -> DataFrame:
-    """Train `versions` model versions on growing batch prefixes; one summary row per version."""
-    folder = run_dir(spark, "versions")
+def store_version(corpus: DataFrame, input_rows: int, version: int, folder: str) -> None:
+    """Train one version on its clean records under `folder`, then write its summary row.
+
+    Training a version again replaces its row.
+    """
+    clean_rows = corpus.count()
+    size = train_version(corpus, f"{folder}/v{version}") if clean_rows else 0
+    summary = corpus.sparkSession.createDataFrame(
+        [(version, input_rows, clean_rows, size, "trained" if size else "skipped")], SUMMARY_SCHEMA
+    )
+    summary.drop("version").write.mode("overwrite").parquet(f"{folder}/summary/version={version}")
+
+
+def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary rows of all versions stored under `folder`."""
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{folder}/summary").select(
+        "version", "input_rows", "clean_rows", "vocabulary_size", "status"
+    )
+
+
+def train_model_versions(spark: SparkSession, root: str, versions: int = VERSIONS, folder: str | None = None) -> DataFrame:
+    """Train `versions` model versions on growing batch prefixes; one summary row per version.
+
+    They are stored under `folder`, by default a new one in the shared folder.
+    """
+    folder = folder or run_dir(spark, "versions")
     batches = read_table(spark, root, "recipe_batches")
     corpus = clean_corpus(spark, root, reuse=True)
     input_rows = dict(
         bt.cumulative_versions(batches.select("batch_id"), versions).groupBy("version").count().collect()
     )
     for v in range(1, versions + 1):
-        part = corpus.where(F.col("batch_id") < v)
-        clean_rows = part.count()
-        size = train_version(part, f"{folder}/v{v}") if clean_rows else 0
-        summary = spark.createDataFrame(
-            [(v, int(input_rows.get(v, 0)), clean_rows, size, "trained" if size else "skipped")], SUMMARY_SCHEMA
-        )
-        summary.drop("version").write.mode("overwrite").parquet(f"{folder}/summary/version={v}")
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{folder}/summary").select(
-        "version", "input_rows", "clean_rows", "vocabulary_size", "status"
-    )
+        store_version(corpus.where(F.col("batch_id") < v), int(input_rows.get(v, 0)), v, folder)
+    return read_summaries(spark, folder)
 
 
 def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
