@@ -41,9 +41,13 @@ def nearest_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of each document without the 20-word passages that occur earlier."""
+    """What is left of each document without the 20-word passages that occur earlier.
+
+    The digest is that of the kept words joined by one space, so it doesn't depend on line breaks.
+    """
     kept = substrings.remove_repeats(read_table(spark, root, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
 def link_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -47,8 +47,8 @@ class _Slice:
     """Word hashes of a few documents, and which word starts a whole window of one document."""
 
     def __init__(self, texts: pa.Array, window: int):
-        self.raw, rows = text_bytes(texts)
-        self.starts, self.ends, self.first = spans(self.raw, rows, ~BLANKS)
+        self.raw, self.rows = text_bytes(texts)
+        self.starts, self.ends, self.first = spans(self.raw, self.rows, ~BLANKS)
         self.words = hash_spans(self.raw, self.starts, self.ends)
         self.window = window
         n = np.diff(self.first)
@@ -77,9 +77,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Earlier means in a document with a smaller doc_id, or before in the same one; all windows are
     judged on the input. Words are separated by ASCII blanks and compared byte by byte. Returns
-    (doc_id, text, n_words, n_removed), one row per row of `docs`, with the kept words joined by one
-    space. A null text has no words. Rows that repeat a doc_id count as one place, so they don't
-    remove one another's words at equal positions; rows with a null doc_id stay as they are.
+    (doc_id, text, n_words, n_removed), one row per row of `docs`. Each run of removed words is cut
+    out with the blanks inside it; the rest of the text stays as it is, with its line breaks and
+    indentation. A null text has no words and stays null. Rows that repeat a doc_id count as one
+    place, so they don't remove one another's words at equal positions; rows with a null doc_id
+    stay as they are.
     Columns named in `carry` come back as the fields of `carried`; others are ignored.
 
     Only windows whose lowest run of half the length occurs twice are looked at in full length, and
@@ -195,9 +197,20 @@ class _Windows:
         return order, np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
 
 
+def _without(data: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray, low: int, high: int) -> bytes:
+    """The bytes from `low` to `high` without each run of `gone` words, whose spans are given."""
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+    cuts = zip(starts[edges[::2]].tolist(), ends[edges[1::2] - 1].tolist())
+    kept = []
+    for start, end in cuts:
+        kept.append(data[low:start])
+        low = end
+    return b"".join([*kept, data[low:high]])
+
+
 def _strip(texts: pa.Table, seen: pa.Table, window: int) -> pa.Table:
     """The bundle's texts without the words of windows that start earlier, here or in another bundle."""
-    out: list[bytes] = []
+    out: list[bytes | None] = []
     n_words, n_removed = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
     if len(texts):
         column = pa.concat_arrays(texts["text"].chunks)
@@ -217,11 +230,10 @@ def _strip(texts: pa.Table, seen: pa.Table, window: int) -> pa.Table:
             gone = np.cumsum(change)[:-1] > 0
             data = piece.raw.tobytes()
             for i, (low, high) in enumerate(zip(piece.first[:-1], piece.first[1:]), a):
-                words = data[piece.starts[low] : piece.ends[high - 1]].split() if high > low else []
-                if gone[low:high].any():
-                    words = [words[k] for k in np.flatnonzero(~gone[low:high])]
-                out.append(b" ".join(words))
-                n_words[i], n_removed[i] = high - low, gone[low:high].sum()
+                own = slice(low, high)
+                body = _without(data, piece.starts[own], piece.ends[own], gone[own], *piece.rows[i - a : i - a + 2])
+                out.append(body if column[i].is_valid else None)
+                n_words[i], n_removed[i] = high - low, gone[own].sum()
     stripped = texts.drop_columns("bundle").set_column(1, "text", pa.array(out, pa.binary()).cast(pa.string()))
     return stripped.append_column("n_words", pa.array(n_words)).append_column("n_removed", pa.array(n_removed))
 

@@ -28,8 +28,9 @@ def components(nodes, links) -> dict:
 
 
 def repeats(docs: list[tuple[int, str | None]], window: int) -> dict[int, tuple[int, int, str]]:
-    """(words, removed words, kept text) of each document, ids being unique."""
+    """(words, removed words, kept text as it stands) of each document, ids being unique."""
     first: dict[tuple, tuple[int, int]] = {}
+    texts = dict(docs)
     words = {d: WORD.findall(t or "") for d, t in docs}
     for d, w in words.items():
         for i in range(len(w) - window + 1):
@@ -38,7 +39,9 @@ def repeats(docs: list[tuple[int, str | None]], window: int) -> dict[int, tuple[
     out = {}
     for d, w in words.items():
         gone = {j for i in range(len(w) - window + 1) if first[tuple(w[i : i + window])] < (d, i) for j in range(i, i + window)}
-        out[d] = len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)
+        parts = re.split(f"({WORD.pattern})", texts[d] or "")  # word i stands at 2 * i + 1, between blanks
+        kept = "".join(x for j, x in enumerate(parts) if not (j // 2 in gone if j % 2 else {j // 2 - 1, j // 2} <= gone))
+        out[d] = len(w), len(gone), None if texts[d] is None else kept
     return out
 
 

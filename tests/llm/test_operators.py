@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -11,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from larder.llm import bpe, metric_join, packing, quality, shards, simhash, substrings, top_products, toxicity, warc
+import corpus_pipeline
+from larder.llm import bpe, metric_join, packing, quality, queries, shards, simhash, substrings, top_products, toxicity, warc
 from tests.llm import brute
 
 WORDS = "salt pepper onion garlic butter flour sugar water rice bean".split()
@@ -41,6 +43,18 @@ def test_repeated_passages(spark):
     assert all(r.n_removed == 0 for r in nameless) and len(nameless) == 5
 
 
+def test_line_breaks_outlast_the_removal_of_passages(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(20))
+    docs = [(1, f"def f():\n\treturn  1\n\n{passage}\n"), (2, f" a\n\tb\n{passage}\n\n  c\r\n"), (3, None)]
+    frame(spark, docs).withColumn("n_chars", F.length("text")).write.parquet(str(tmp_path / "documents.parquet"))
+    kept = corpus_pipeline.drop_passages(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), "").collect()
+    cut = " a\n\tb\n\n\n  c\r\n"
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept} == {1: (docs[0][1], len(docs[0][1])), 2: (cut, len(cut)), 3: (None, None)}
+    digests = {r.doc_id: r.kept_sha256 for r in queries.drop_repeated_passages(spark, str(tmp_path)).collect()}
+    joined = {1: f"def f(): return 1 {passage}", 2: "a b c", 3: ""}
+    assert digests == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in joined.items()}
+
+
 def test_near_duplicates(spark):
     docs = made_up_docs()
     got = simhash.near_duplicates(frame(spark, docs)).collect()
