@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: Tokens that are packed together; only the last few sequences of such a group are short.
 GROUP_TOKENS = 1 << 21
@@ -38,6 +39,26 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """Function giving the token ids of a text by a byte-level tokenizer file.
+
+    tiktoken's pattern runs out of stack in a run of a million blanks. The tokenizers library takes
+    such texts; it is slower and gives the same ids.
+    """
+    encoding = load_encoding(path)
+    library: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            if not library:
+                library.append(Tokenizer.from_file(path))
+            return library[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def attention_cost(length: int, linear: float, quadratic: float) -> float:
     """Estimated cost of one document piece in a sequence: its tokens attend to one another only."""
     return linear * length + quadratic * length * length
@@ -109,7 +130,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
+        encode = encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 36
         names: list[int | None] = []
         ids: list[bytes] = []
@@ -127,7 +148,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for name, body in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                found = encoding.encode(body.as_py() or "", allowed_special="all")
+                found = encode(body.as_py() or "")
                 ids.append(np.array(found, "<u4").tobytes() + end)
                 names.append(name)
                 tokens += len(found) + 1

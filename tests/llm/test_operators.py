@@ -110,6 +110,16 @@ def test_packing(spark):
         assert (sequence.length.cumsum() - sequence.length == sequence.offset).all() and total <= 2048 and total & (total - 1) == 0
 
 
+def test_packing_of_a_million_blanks(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = [(1, "salt" + " " * 1_200_000 + "rice"), (2, "\n" * 1_100_000), (3, "bean")]
+    pieces = packing.pack(frame(spark, docs), path).toPandas().sort_values("start")
+    library = Tokenizer.from_file(path)
+    for doc, text in docs:
+        ids = np.frombuffer(b"".join(pieces[pieces.doc_id == doc].ids), "<u4")
+        assert np.array_equal(ids, library.encode(text, add_special_tokens=False).ids + [1])
+
+
 def test_token_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
