@@ -23,9 +23,15 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, or any if none has an id.
+
+    Ids may repeat or be null, so a row is told by its place in the files that `docs` is read from.
+    """
+    place = {"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")}
+    rows = docs.select("text", F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", *[c.alias(n) for n, c in place.items()]).alias("key"))
+    copies = simhash.near_duplicates(rows, doc_id="key").where("doc_id != component_id").select("doc_id.file", "doc_id.row")
+    placed = docs.select(F.struct(*docs.columns).alias("doc"), *[c.alias(n) for n, c in place.items()])
+    return placed.join(copies, list(place), "left_anti").select("doc.*")
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,6 +62,16 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(frame(spark, docs).limit(0)).count() == 0
 
 
+def test_one_document_stays_of_each_group_whatever_the_ids(spark, tmp_path):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join(rng.choice(WORDS) + str(rng.randrange(40)) for _ in range(60)) for _ in range(4))
+    docs = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (1, d), (None, a)]
+    spark.createDataFrame(docs, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents"))
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(str(tmp_path / "documents")), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, None), (d, 1)])
+
+
 def made_up_vectors() -> list[tuple[int, int | None, list[float | None] | None]]:
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 8))
