@@ -94,7 +94,7 @@ def parse_records(data: bytes) -> Iterator[tuple]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives under `path`, gzipped (whole or record by record) or plain."""
+    """One row per record of the archives under `path`: *.gz, gzipped whole or record by record, and plain *.warc."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([*((f, pa.string()) for f in _FIELDS), ("head", pa.string()), ("body", pa.binary())])
@@ -114,7 +114,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 if rows:
                     yield batch(rows)
 
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(records, RECORD)
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc}").load(path).select("content").mapInArrow(records, RECORD)
 
 
 def _plain(data: bytes) -> bytes:

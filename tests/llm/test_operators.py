@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -151,6 +152,13 @@ def test_archives(spark, tmp_path):
     assert found["2"] == ("response", "", None) and found["5"] == ("revisit", "", "2") and found["4"][1] == pages[4][2]
 
 
+def test_plain_archives_are_read_like_gzipped_ones(spark, tmp_path):
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%s>\r\nContent-Length: 4\r\n\r\nsalt\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(record % b"a")
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record % b"b"))
+    assert sorted((r.record_id, bytes(r.body)) for r in warc.read_records(spark, str(tmp_path)).collect()) == [("<a>", b"salt"), ("<b>", b"salt")]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts: half of them end in marks, a few hold an insult."""
