@@ -92,12 +92,16 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Every page as it comes back from archives written for this run."""
+    """Every page as it comes back from archives written for this run.
+
+    Length and digest are measured on the payload read back; only revisits, which hold none, have them from their headers.
+    """
     path = run_dir(spark, "archives")
     warc.write_archives(read_table(spark, root, "pages"), path)
     captures = warc.assemble(warc.read_records(spark, path))
+    held = F.col("response.record_type") == "response"
     return captures.select(
         F.col("metadata")["page"].cast("long").alias("page_id"),
-        F.regexp_extract("response.head", r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
-        F.regexp_replace("response.payload_digest", "^sha1:", "").alias("payload_digest"),
+        F.when(held, F.col("response.body_bytes")).otherwise(F.regexp_extract("response.head", r"Content-Length: (\d+)", 1).cast("long")).alias("payload_bytes"),
+        F.when(held, F.col("response.body_sha1")).otherwise(F.regexp_replace("response.payload_digest", "^sha1:", "")).alias("payload_digest"),
         F.col("response.record_type").alias("record_type"), F.col("metadata")["refers-to-page"].cast("long").alias("refers_to"))

@@ -129,12 +129,15 @@ def _plain(data: bytes) -> bytes:
 def assemble(records: DataFrame) -> DataFrame:
     """One nested row per capture: its response or revisit with the request and metadata that name it.
 
-    Returns (record_id, target_uri, response, request, metadata). Records are joined through
+    Returns (record_id, target_uri, response, request, metadata); body_bytes and body_sha1 (base32) of
+    a response are those of its body as read, whatever its headers say. Records are joined through
     their concurrent-to identifiers, wherever in the archives they lie. A capture without a request or
     metadata record has a null there; such records without a response are left out.
     """
     kind = lambda *names: records.where(F.col("record_type").isin(*names))
-    responses = kind("response", "revisit").select("record_id", "target_uri", F.struct("record_type", "payload_digest", "refers_to_uri", "head", "body").alias("response"))
+    # measured before the joins, so that a job which needs no more of the bodies doesn't move them
+    measured = F.octet_length("body").cast("long").alias("body_bytes"), base32_sha1(F.col("body")).alias("body_sha1")
+    responses = kind("response", "revisit").select("record_id", "target_uri", F.struct("record_type", "payload_digest", "refers_to_uri", "head", "body", *measured).alias("response"))
     requests = kind("request").select(F.col("concurrent_to").alias("record_id"), F.struct("head").alias("request"))
     fields = F.str_to_map(F.rtrim(F.col("body").cast("string")), F.lit("\r\n"), F.lit(": "))
     metadata = kind("metadata").select(F.col("concurrent_to").alias("record_id"), fields.alias("metadata"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import os
@@ -152,6 +153,18 @@ def test_archives(spark, tmp_path):
     assert found["2"] == ("response", "", None) and found["5"] == ("revisit", "", "2") and found["4"][1] == pages[4][2]
 
 
+def test_archive_round_trip_measures_the_payload_read_back(spark, tmp_path, monkeypatch):
+    """The bodies are shortened on purpose after reading, as if damaged."""
+    spark.createDataFrame([(1, "u", "salt"), (2, "u", "salt"), (3, "u", "rice")], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    digest = lambda text: base64.b32encode(hashlib.sha1(text).digest()).decode()
+    found = lambda: {r.page_id: (r.payload_bytes, r.payload_digest) for r in queries.archive_round_trip(spark, str(tmp_path)).collect()}
+    assert found() == {1: (4, digest(b"salt")), 2: (4, digest(b"salt")), 3: (4, digest(b"rice"))}
+    read = warc.read_records
+    cut = F.when(F.col("record_type") == "response", F.substring("body", 1, 3)).otherwise(F.col("body"))
+    monkeypatch.setattr(warc, "read_records", lambda *a: read(*a).withColumn("body", cut))
+    assert found() == {1: (3, digest(b"sal")), 2: (4, digest(b"salt")), 3: (3, digest(b"ric"))}
+
+
 def test_plain_archives_are_read_like_gzipped_ones(spark, tmp_path):
     record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%s>\r\nContent-Length: 4\r\n\r\nsalt\r\n\r\n"
     (tmp_path / "a.warc").write_bytes(record % b"a")
