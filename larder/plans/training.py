@@ -104,8 +104,9 @@ def vocabulary_model(vocabulary: DataFrame) -> CountVectorizerModel:
 
 
 def save_serving_tables(corpus: DataFrame, vocabulary: DataFrame, folder: str) -> None:
-    """Write the count index (one row per record: norm and postings) and the record titles of a
-    version, overwriting."""
+    """Write the vocabulary, the count index (one row per record: norm and postings) and the record
+    titles of a version, overwriting."""
+    vocabulary.write.mode("overwrite").parquet(f"{folder}/vocabulary")
     rec.record_vectors(corpus, vocabulary).write.mode("overwrite").parquet(f"{folder}/count_index")
     corpus.select("record_id", "title").write.mode("overwrite").parquet(f"{folder}/records")
 
@@ -120,7 +121,6 @@ def train_version(corpus: DataFrame, folder: str) -> int:
     size = vocabulary.count()
     if size == 0:
         return 0
-    vocabulary.write.mode("overwrite").parquet(f"{folder}/vocabulary")
     vocabulary_model(vocabulary).write().overwrite().save(f"{folder}/models/vocabulary")
     save_serving_tables(corpus, vocabulary, folder)
     w2v = md.fit_term_embeddings(corpus)
@@ -175,10 +175,8 @@ def train_model_versions(spark: SparkSession, root: str, versions: int = VERSION
 
 
 def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """The vocabulary of a stored version, read back from its saved count-vector model."""
-    model = CountVectorizerModel.load(f"{folder}/models/vocabulary")
-    rows = list(enumerate(model.vocabulary))
-    return spark.createDataFrame([(t, i) for i, t in rows], "term string, term_id int")
+    """The vocabulary table of a stored version: term, term_id."""
+    return spark.read.parquet(f"{folder}/vocabulary").select("term", F.col("term_id").cast("int"))
 
 
 def recommend_from_version(

@@ -122,3 +122,10 @@ def test_kmeans_on_fewer_vectors_than_clusters(spark):
     vectors = spark.createDataFrame(rows, "record_id long, vector array<double>")
     got = md.assign_to_model(vectors, md.fit_kmeans(vectors)).select("record_id", "cluster_id").collect()
     assert len({(r.record_id % 3, r.cluster_id) for r in got}) == 3
+
+
+def test_vocabulary_is_read_without_its_model(spark, tmp_path):
+    corpus = spark.createDataFrame([(1, "a", ["salt", "rice"]), (2, "b", ["salt", "rice"])], "record_id long, title string, items array<string>")
+    vocabulary = spark.createDataFrame([("salt", 0), ("rice", 1)], "term string, term_id int")
+    training.save_serving_tables(corpus, vocabulary, str(tmp_path))
+    assert {tuple(r) for r in training.load_vocabulary(spark, str(tmp_path)).collect()} == {("salt", 0), ("rice", 1)}
