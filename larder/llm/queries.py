@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, metric_join, packing, quality, shards, simhash, substrings, top_products, toxicity, warc
+from larder.llm import bpe, hash_forest, metric_join, packing, quality, shards, simhash, substrings, top_products, toxicity, warc
 from larder.sources.tables import read_table, run_dir
 
 TOXIC_FROM, GOOD_FROM = 0.7, 0.5
@@ -40,6 +40,11 @@ def nearest_products(spark: SparkSession, root: str) -> DataFrame:
     return top_products.top_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def nearest_in_forest(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return hash_forest.nearest_in_forest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the 20-word passages that occur earlier.
 
