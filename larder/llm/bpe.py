@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import re
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from larder.llm.bytehash import row_slices
 from larder.llm.packing import byte_alphabet
@@ -198,3 +199,31 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
 
     # the coalesce also keeps Spark from encoding again where `ids` comes from `encode`
     return text(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+_DIGESTS = StructType([StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())])
+
+
+def round_trip_digests(text: Column | str, tokenizer: str) -> Column:
+    """Number of tokens, and digests of the ids (decimal, joined by blanks) and of the text they decode to.
+
+    Each slice of texts is encoded, decoded and digested before the next one, so a task never holds the ids of a whole batch.
+    A null text counts as empty.
+    """
+
+    def digest(texts: pa.Array) -> list[str]:
+        return [hashlib.sha256(t).hexdigest() for t in texts.cast(pa.large_binary()).to_pylist()]
+
+    @F.arrow_udf(_DIGESTS)
+    def digests(texts: pa.Array) -> pa.Array:
+        bpe, out = load(tokenizer), []
+        for a, b in row_slices(texts):
+            found = bpe.encode(texts.slice(a, b - a).fill_null("").to_pylist())
+            ends = pa.array(np.cumsum([0, *map(len, found)], dtype=np.int64))
+            values = pa.array(np.concatenate([np.zeros(0, np.int32), *found]))
+            decimal = pc.binary_join(pa.LargeListArray.from_arrays(ends, values.cast(pa.large_string())), pa.scalar(" ", pa.large_string()))
+            columns = pa.array([len(f) for f in found], pa.int64()), pa.array(digest(decimal)), pa.array(digest(bpe.decode(pa.LargeListArray.from_arrays(ends, values))))
+            out.append(pa.StructArray.from_arrays(columns, [f.name for f in _DIGESTS]))
+        return pa.concat_arrays(out)
+
+    return digests(text)

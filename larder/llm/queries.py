@@ -88,12 +88,8 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    path = tokenizer_file("word_bpe_49k.json")
-    encoded = read_table(spark, root, "documents").select("doc_id", bpe.encode("text", path).alias("ids"))
-    digest = lambda text: F.sha2(text.cast("binary"), 256)
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-        digest(bpe.decode("ids", path)).alias("decoded_sha256"))
+    digests = bpe.round_trip_digests("text", tokenizer_file("word_bpe_49k.json"))
+    return read_table(spark, root, "documents").select("doc_id", digests.alias("d")).select("doc_id", "d.*")
 
 
 def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:

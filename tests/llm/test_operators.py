@@ -141,6 +141,10 @@ def test_token_round_trip(spark):
     for doc, text in docs:
         expected = library.encode(text or "", add_special_tokens=False).ids
         assert got[doc] == (expected, library.decode(expected, skip_special_tokens=False))
+    digests = {r.doc_id: tuple(r.d) for r in frame(spark, docs).select("doc_id", bpe.round_trip_digests("text", path).alias("d")).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert digests == {i: (len(ids), digest(" ".join(map(str, ids))), digest(back)) for i, (ids, back) in got.items()}
+    assert frame(spark, docs).limit(0).select(bpe.round_trip_digests("text", path)).count() == 0
 
 
 def test_archives(spark, tmp_path):
