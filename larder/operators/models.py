@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import BucketedRandomProjectionLSH, BucketedRandomProjectionLSHModel, Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEED = 42
@@ -83,6 +83,13 @@ def fit_hash_model(
     return lsh.fit(vectors.select(array_to_vector("vector").alias("features")))
 
 
+def unit_vectors(spark: SparkSession, saved: str) -> DataFrame:
+    """``hash_table, vector``: the unit vectors of a hash model saved under `saved`."""
+    stored = spark.read.parquet(f"{saved}/data").select("randUnitVectors").first()[0]
+    rows = [(i, [float(x) for x in row]) for i, row in enumerate(stored.toArray())]
+    return spark.createDataFrame(rows, "hash_table int, vector array<double>")
+
+
 def hash_buckets(vectors: DataFrame, model: BucketedRandomProjectionLSHModel) -> DataFrame:
     """`vectors` with ``buckets array<long>``: the bucket in each hash table."""
     hashed = model.transform(vectors.withColumn("features", array_to_vector("vector")))

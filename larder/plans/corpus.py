@@ -163,6 +163,31 @@ def recommend_per_version(spark: SparkSession, root: str, versions: int = VERSIO
     )
 
 
+def evaluate_versions(spark: SparkSession, root: str, versions: int = VERSIONS, k: int = rec.K) -> DataFrame:
+    """version, test_recipes, answered, hits: how often each version's answers contain an item that was left out of the question.
+
+    The questions are the records of batches that no version has seen, each without its last item. Records need two different
+    items to take part.
+    """
+    corpus = clean_corpus(spark, root, reuse=True)
+    hidden = F.element_at("items", -1)
+    tests = materialize(
+        corpus.where((F.col("batch_id") >= versions) & (F.size(F.array_distinct("items")) > 1))
+        .select(F.col("record_id").alias("query_id"), hidden.alias("hidden"), F.filter("items", lambda x: x != hidden).alias("ingredients"))
+    )
+    learned = batch_ops.cumulative_versions(corpus, versions)
+    vocabulary = materialize(voc.fit_vocabulary(learned, by=("version",)))
+    top = rec.recommend_top_k(learned, vocabulary, tests, k, by=("version",)).join(corpus.select("record_id", "items"), "record_id")
+    judged = top.join(tests.select("query_id", "hidden"), "query_id").groupBy("version", "query_id").agg(
+        F.bool_or(F.expr("array_contains(items, hidden)")).alias("hit")
+    )
+    counts = judged.groupBy("version").agg(F.count("*").alias("answered"), F.count_if("hit").alias("hits"))
+    every = spark.range(1, versions + 1).select(F.col("id").cast("int").alias("version"), F.lit(tests.count()).alias("test_recipes"))
+    return every.join(counts, "version", "left").select(
+        "version", F.col("test_recipes").cast("long"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("answered", "hits")]
+    )
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views under their names.
 
 CUMULATIVE_BATCHES_SQL = """

@@ -100,16 +100,19 @@ def stage_ingest(raw: DataFrame, folder: str, max_rows: int = MAX_ROWS) -> tuple
 
 
 def ingest_recipe_file(
-    spark: SparkSession, root: str, max_rows: int = MAX_ROWS, topic_format: str = "parquet"
+    spark: SparkSession, root: str, max_rows: int = MAX_ROWS, topic_format: str = "parquet", folder: str | None = None
 ) -> DataFrame:
-    """Run the ingest path on the source and publish to a topic folder of this run.
+    """Run the ingest path on the source and publish to the topic `topic` under `folder`, by default a new one in the shared folder.
 
-    Returns the published rows: row_no, title (exactly as stored), items (parsed, nulls kept).
+    Returns the published rows: row_no, title (exactly as stored), items (parsed, nulls kept). Their number is reported in the
+    table `report` (published_rows, rejected_rows) beside the topic; rejected rows are kept in `staged`.
     """
-    folder = run_dir(spark, "ingest")
-    published, _ = stage_ingest(read_source(spark, root), f"{folder}/staged", max_rows)
+    folder = folder or run_dir(spark, "ingest")
+    published, rejected = stage_ingest(read_source(spark, root), f"{folder}/staged", max_rows)
     messages = published.select("row_no", encode_payload(F.col("title"), F.col("items")).alias("value"))
     publish_messages(messages, f"{folder}/topic", fmt=topic_format)
+    counts = [(published.count(), rejected.count())]
+    spark.createDataFrame(counts, "published_rows long, rejected_rows long").coalesce(1).write.parquet(f"{folder}/report")
     return published
 
 

@@ -2,12 +2,17 @@
 versions trained on growing batch prefixes, and the storage of a version for serving.
 
 A model version is one folder holding the fitted models (MLlib persistence) and the tables that
-serving reads: count index, record titles, embeddings with buckets, and clusters. Its summary
-row is written last, so a reader can tell a complete version from one still being written.
+serving reads: count index, record titles, embeddings with buckets, and clusters. Each training
+writes a folder of its own and is published last, by appending one summary row with its place to
+a small table. Readers follow the latest row of a version: they see the old version whole until
+the new one is complete, whether its training still runs or has failed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +26,11 @@ from larder.operators import recommend as rec
 from larder.operators import vocabulary as voc
 from larder.operators.records import clean_records
 from larder.plans.corpus import VERSIONS, clean_corpus
-from larder.sources.tables import materialize, read_table, run_dir
+from larder.sources.tables import materialize, read_table, read_written, run_dir
 
 SUMMARY_SCHEMA = "version int, input_rows long, clean_rows long, vocabulary_size long, status string"
+#: `edition` counts the trainings of a version; `path` is the folder of its models and tables.
+PUBLISHED_SCHEMA = f"{SUMMARY_SCHEMA}, edition long, path string"
 
 
 def fit_term_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -37,11 +44,17 @@ def embed_records(spark: SparkSession, root: str) -> DataFrame:
     return md.embed_records(corpus, md.fit_term_embeddings(corpus))
 
 
-def lsh_buckets(spark: SparkSession, root: str) -> DataFrame:
-    """record_id, buckets of the stored vectors under a newly drawn, saved hash model."""
+def lsh_buckets(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """record_id, buckets of the stored vectors under newly drawn unit vectors.
+
+    `folder`, by default a new one in the shared folder, gets the hash model and the table `unit_vectors`
+    (hash_table, vector), from which every bucket follows.
+    """
+    folder = folder or run_dir(spark, "hash-model")
     vectors = read_table(spark, root, "recipe_features").select("record_id", "vector")
     model = md.fit_hash_model(vectors)
-    model.write().overwrite().save(f"{run_dir(spark, 'hash-model')}/model")
+    model.write().save(f"{folder}/model")
+    md.unit_vectors(spark, f"{folder}/model").write.parquet(f"{folder}/unit_vectors")
     return md.hash_buckets(vectors, model).select("record_id", "buckets")
 
 
@@ -105,57 +118,83 @@ def vocabulary_model(vocabulary: DataFrame) -> CountVectorizerModel:
 
 def save_serving_tables(corpus: DataFrame, vocabulary: DataFrame, folder: str) -> None:
     """Write the vocabulary, the count index (one row per record: norm and postings) and the record
-    titles of a version, overwriting."""
-    vocabulary.write.mode("overwrite").parquet(f"{folder}/vocabulary")
-    rec.record_vectors(corpus, vocabulary).write.mode("overwrite").parquet(f"{folder}/count_index")
-    corpus.select("record_id", "title").write.mode("overwrite").parquet(f"{folder}/records")
+    titles of a version."""
+    vocabulary.write.parquet(f"{folder}/vocabulary")
+    rec.record_vectors(corpus, vocabulary).write.parquet(f"{folder}/count_index")
+    corpus.select("record_id", "title").write.parquet(f"{folder}/records")
 
 
-def train_version(corpus: DataFrame, folder: str) -> int:
-    """Train and store one version from its clean records; returns the vocabulary size.
+def train_counts(corpus: DataFrame, folder: str) -> int:
+    """Fit and save the vocabulary and what question 1 reads; returns the vocabulary size.
 
-    A version with an empty vocabulary writes nothing.
+    An empty vocabulary writes nothing.
     """
-    spark = corpus.sparkSession
     vocabulary = materialize(voc.fit_vocabulary(corpus))
     size = vocabulary.count()
+    if size:
+        vocabulary_model(vocabulary).write().save(f"{folder}/models/vocabulary")
+        save_serving_tables(corpus, vocabulary, folder)
+    return size
+
+
+def train_clusters(corpus: DataFrame, folder: str) -> DataFrame:
+    """Fit and save term embeddings, their terms, and clusters; returns the stored record embeddings."""
+    w2v = md.fit_term_embeddings(corpus)
+    w2v.write().save(f"{folder}/models/embedding")
+    voc.embedding_vocabulary(corpus, md.MIN_COUNT).select("term").write.parquet(f"{folder}/embedding_terms")
+    md.embed_records(corpus, w2v).write.parquet(f"{folder}/record_vectors")
+    vectors = corpus.sparkSession.read.parquet(f"{folder}/record_vectors")
+    kmeans = md.fit_kmeans(vectors)
+    kmeans.write().save(f"{folder}/models/clusters")
+    md.assign_to_model(vectors, kmeans).select("record_id", "title", "cluster_id").write.parquet(f"{folder}/clusters")
+    return vectors
+
+
+def train_version(corpus: DataFrame, folder: str, on_part: Callable[[str], None] = lambda part: None) -> int:
+    """Train one version from its clean records into the new folder `folder`; returns the vocabulary size.
+
+    `on_part` is called with the name of each part once it is written. A version with an empty vocabulary writes nothing.
+    """
+    size = train_counts(corpus, folder)
     if size == 0:
         return 0
-    vocabulary_model(vocabulary).write().overwrite().save(f"{folder}/models/vocabulary")
-    save_serving_tables(corpus, vocabulary, folder)
-    w2v = md.fit_term_embeddings(corpus)
-    w2v.write().overwrite().save(f"{folder}/models/embedding")
-    md.embed_records(corpus, w2v).write.mode("overwrite").parquet(f"{folder}/record_vectors")
-    vectors = spark.read.parquet(f"{folder}/record_vectors")
+    on_part("counts")
+    vectors = train_clusters(corpus, folder)
+    on_part("clusters")
     lsh = md.fit_hash_model(vectors)
-    lsh.write().overwrite().save(f"{folder}/models/hash")
-    md.hash_buckets(vectors, lsh).write.mode("overwrite").parquet(f"{folder}/embeddings")
-    kmeans = md.fit_kmeans(vectors)
-    kmeans.write().overwrite().save(f"{folder}/models/clusters")
-    md.assign_to_model(vectors, kmeans).select("record_id", "title", "cluster_id").write.mode("overwrite").parquet(
-        f"{folder}/clusters"
-    )
+    lsh.write().save(f"{folder}/models/hash")
+    md.hash_buckets(vectors, lsh).write.parquet(f"{folder}/embeddings")
+    on_part("embeddings")
     return size
 
 
-def store_version(corpus: DataFrame, input_rows: int, version: int, folder: str) -> None:
-    """Train one version on its clean records under `folder`, then write its summary row.
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest published row of every version under `folder`, with its edition and path."""
+    rows = read_written(spark, f"{folder}/published", PUBLISHED_SCHEMA)
+    latest = rows.groupBy("version").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "version"]), "edition").alias("row"))
+    return latest.select("version", "row.*")
+
+
+def store_version(
+    corpus: DataFrame, input_rows: int, version: int, folder: str, on_part: Callable[[str], None] = lambda part: None
+) -> None:
+    """Train one version on its clean records under `folder`, then publish it.
 
-    Training a version again replaces its row.
+    Training a version again, one training at a time, replaces it for readers that load it afterwards. What earlier readers
+    hold stays as it is.
     """
+    spark = corpus.sparkSession
+    path = f"{folder}/v{version}/{uuid.uuid4().hex[:12]}"
     clean_rows = corpus.count()
-    size = train_version(corpus, f"{folder}/v{version}") if clean_rows else 0
-    summary = corpus.sparkSession.createDataFrame(
-        [(version, input_rows, clean_rows, size, "trained" if size else "skipped")], SUMMARY_SCHEMA
-    )
-    summary.drop("version").write.mode("overwrite").parquet(f"{folder}/summary/version={version}")
+    size = train_version(corpus, path, on_part) if clean_rows else 0
+    before = read_published(spark, folder).where(F.col("version") == version).select("edition").first()
+    row = (version, input_rows, clean_rows, size, "trained" if size else "skipped", before.edition + 1 if before else 1, path)
+    spark.createDataFrame([row], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/published")
 
 
 def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """The summary rows of all versions stored under `folder`."""
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{folder}/summary").select(
-        "version", "input_rows", "clean_rows", "vocabulary_size", "status"
-    )
+    return read_published(spark, folder).drop("edition", "path")
 
 
 def train_model_versions(spark: SparkSession, root: str, versions: int = VERSIONS, folder: str | None = None) -> DataFrame:
@@ -198,18 +237,6 @@ def recommend_from_version(
     )
 
 
-def reloaded_version_recommend(spark: SparkSession, root: str, k: int = rec.K) -> DataFrame:
-    """Save a version's vocabulary model and count tables, reload them in a new session, answer."""
-    folder = run_dir(spark, "version")
-    corpus = clean_corpus(spark, root, reuse=True)
-    vocabulary = voc.fit_vocabulary(corpus)
-    vocabulary_model(vocabulary).write().overwrite().save(f"{folder}/models/vocabulary")
-    save_serving_tables(corpus, vocabulary, folder)
-    fresh = spark.newSession()
-    queries = fresh.read.parquet(f"{root.rstrip('/')}/ingredient_queries.parquet")
-    return recommend_from_version(fresh, folder, queries, k)
-
-
 def write_version_tables(features: DataFrame, folder: str) -> None:
     """Write a version's embedding, bucket and cluster tables, replacing what was there."""
     features.select("record_id", "title", "vector").write.mode("overwrite").parquet(f"{folder}/embeddings")

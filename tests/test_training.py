@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import models as md
-from larder.plans import corpus, ingest, streams, training
+from larder.plans import corpus, ingest, streams, training, versions
 from tests import brute
 
 
@@ -75,7 +75,7 @@ def test_train_model_versions_summary(spark, root, records):
 
 def test_reloaded_version_recommend(spark, root, records):
     expected = brute.recommend(records, brute.vocabulary(records), brute.table(root, "ingredient_queries"))
-    got = {(r.query_id, r.rank): (r.record_id, r.score) for r in training.reloaded_version_recommend(spark, root).collect()}
+    got = {(r.query_id, r.rank): (r.record_id, r.score) for r in versions.reloaded_version_recommend(spark, root).collect()}
     assert set(got) == set(expected)
     for key, (rid, score) in expected.items():
         assert got[key][0] == rid and math.isclose(got[key][1], score, abs_tol=1e-9)
