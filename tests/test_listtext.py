@@ -1,11 +1,37 @@
-"""List-text parsing: the JVM path and the escape path agree with Python's literal rules."""
+"""List-text parsing agrees with Python's literal rules."""
 
 from __future__ import annotations
 
+import ast
+import re
+import warnings
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from larder.functions.listtext import parse_list_python, parse_list_text, parse_list_text_lenient
+from larder.functions.listtext import parse_list_text, parse_list_text_lenient
+
+STRING = r"""(?:'(?:[^'\\\n\r]|\\.)*'|"(?:[^"\\\n\r]|\\.)*")"""
+LIST = re.compile(rf"\[ *(?:(?:{STRING}|None|null)(?: *, *(?:{STRING}|None|null))*)? *\]", re.S)
+
+
+def parse_list_python(text):
+    """The items by Python's own literal rules; None when the text is null or not a valid list."""
+    if text is None or not LIST.fullmatch(text):
+        return None
+    items = []
+    for token in re.findall(rf"{STRING}|None|null", text, re.S):
+        try:
+            with warnings.catch_warnings():
+                warnings.simplefilter("ignore")
+                # two escapes can make one character; half of such a pair is not text
+                items.append(None if token in ("None", "null") else ast.literal_eval(token).encode("utf-16", "surrogatepass").decode("utf-16"))
+        except (ValueError, SyntaxError):
+            return None
+    return items
+
 
 # Hand-made list texts, including broken ones of the kinds that turn up in recipe files.
 CASES = [
@@ -37,6 +63,13 @@ CASES = [
     ("a, b, c", None),
     ("['\\x4']", None),
     (" ['a']", None),
+    (r"""['\t\n\r\a\b\f\v', '\'\"\\', "\q\8"]""", ["\t\n\r\a\b\f\v", "'\"\\", "\\q\\8"]),
+    (r"['\101\7\777', '\0611']", ["A\7\u01ff", "11"]),
+    (r"['\U0001F600', '\ud83d\U0000de00', '\N{EURO SIGN}\N{latin small letter e with acute}']", ["\U0001f600", "\U0001f600", "€é"]),
+    (r"['\U00110000']", None),
+    (r"['\N{NO SUCH CHARACTER}']", None),
+    (r"['\N']", None),
+    ("['one \\\nline']", ["one line"]),
     ("['a']\n", None),
     ("['a\nb']", None),
 ]
@@ -64,3 +97,25 @@ def test_surrogate_escapes(spark):
     rows = [(0, r'["\ud83d\ude00"]'), (1, r'["\ud83d"]')]
     got = spark.createDataFrame(rows, "i int, t string").select("i", parse_list_text(F.col("t")).alias("items")).orderBy("i").collect()
     assert [r["items"] for r in got] == [["\U0001f600"], None]
+
+
+def test_drawn_texts(spark):
+    """Texts put together from the pieces that matter, valid or not."""
+    piece = st.sampled_from(["'", '"', "\\", "[", "]", ",", " ", "None", "null", "a", "é", "\U0001f600", "\n", "x41", "u00e9", "ud83d", "ude00", "U0001f600", "N{DASH}", "101", "8", "t"])
+    quoted = st.lists(piece, max_size=6).map(lambda p: "'" + "".join(p).replace("'", "") + "'")
+    drawn = set()
+
+    @settings(max_examples=1500, database=None, derandomize=True, deadline=None)
+    @given(st.one_of(st.lists(quoted, max_size=3).map(lambda q: f"[{', '.join(q)}]"), st.lists(piece, max_size=12).map(lambda p: f"[{''.join(p)}]")))
+    def draw(text):
+        drawn.add(text)
+
+    draw()
+    texts = sorted(drawn)
+    got = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", parse_list_text(F.col("t")).alias("items")).orderBy("i").collect()
+    assert [(t, r["items"]) for t, r in zip(texts, got)] == [(t, parse_list_python(t)) for t in texts]
+
+
+def test_no_python_step(spark):
+    plan = spark.range(1).select(parse_list_text(F.col("id").cast("string")).alias("items")).where("size(items) > 0")
+    assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
