@@ -9,10 +9,15 @@ The vocabulary grows with the corpus, so joins with it are left to Spark to plan
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from larder.operators.batches import cumulative_versions
+from larder.sources.tables import materialize
 
 MIN_DF = 2
 MAX_TERMS = 262_144
@@ -37,40 +42,54 @@ def record_terms(records: DataFrame, keep: Sequence[str] = ("record_id",)) -> Da
 
 def term_statistics(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per term (and `by` group): tf = total occurrences, df = records containing it."""
-    return (
-        record_terms(records, keep=tuple(by))
-        .groupBy(*by, "term")
-        .agg(F.sum("n").alias("tf"), F.count(F.lit(1)).alias("df"))
-    )
+    terms = records.select(*by, "items", F.posexplode("items").alias("at", "term"))
+    first = F.array_position("items", F.col("term")) == F.col("at") + 1
+    return terms.select(*by, "term", first.alias("first")).groupBy(*by, "term").agg(F.count("*").alias("tf"), F.count_if("first").alias("df"))
 
 
-def fit_vocabulary(
-    records: DataFrame, min_df: int = MIN_DF, max_terms: int | None = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """Terms in at least `min_df` records, ordered by tf descending then term (code points);
-    term_id is the 0-based position. With `max_terms`, only the first so many per `by` group.
+def cumulative_statistics(by_batch: DataFrame, versions: int) -> DataFrame:
+    """term_statistics of each growing version (all batches below it), added up from those of single batches."""
+    return cumulative_versions(by_batch, versions).groupBy("version", "term").agg(F.sum("tf").alias("tf"), F.sum("df").alias("df"))
+
 
-    Terms are numbered within groups of equal tf and first letters; only the sizes of those
-    groups are put in order as a whole.
+def rank_terms(statistics: DataFrame, min_df: int = MIN_DF, max_terms: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The vocabulary that term statistics give: terms in at least `min_df` records, ordered by tf descending then term
+    (code points); term_id is the 0-based position. With `max_terms`, only the first so many per `by` group.
+
+    The terms are sorted in ranges, and each range starts where the one before ends. So every task holds one range only,
+    and the driver gets one row per range and group.
 
     Columns: the `by` columns, ``term, term_id, tf, df``.
     """
-    stats = term_statistics(records, by).where(F.col("df") >= min_df).withColumn("head", F.substring("term", 1, 2))
-    group = [*by, "tf", "head"]
-    before = Window.partitionBy(*by).orderBy(F.col("tf").desc(), F.col("head")).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = stats.groupBy(*group).agg(F.count(F.lit(1)).alias("terms"))
-    starts = sizes.select(*group, F.coalesce(F.sum("terms").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("term")) - 1
-    numbered = stats.withColumn("place", place).join(starts, group).select(
+    order = [*by, F.desc("tf"), "term"]
+    ranges = statistics.where(F.col("df") >= min_df).repartitionByRange(*order).sortWithinPartitions(*order)
+    # the row's number in its range, with the number of the range above it
+    placed = materialize(ranges.withColumn("at", F.monotonically_increasing_id()).withColumn("range", F.shiftright("at", 33)))
+    sizes = placed.groupBy(*by, "range").agg(F.min("at").alias("first"), F.count("*").alias("terms")).collect()
+    before: dict[tuple, int] = defaultdict(int)
+    starts = []
+    for *group, number, first, terms in sorted(sizes):
+        starts.append((*group, number, before[tuple(group)] - first))
+        before[tuple(group)] += terms
+    schema = T.StructType([placed.schema[c] for c in (*by, "range")]).add("start", "long")
+    shifts = F.broadcast(placed.sparkSession.createDataFrame(starts, schema))
+    numbered = placed.join(shifts, [*by, "range"]).select(
         *by,
         "term",
-        (F.col("start") + F.col("place")).cast("int").alias("term_id"),
+        (F.col("at") + F.col("start")).cast("int").alias("term_id"),
         F.col("tf").cast("long").alias("tf"),
         F.col("df").cast("long").alias("df"),
     )
     return numbered if max_terms is None else numbered.where(F.col("term_id") < max_terms)
 
 
+def fit_vocabulary(
+    records: DataFrame, min_df: int = MIN_DF, max_terms: int | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """rank_terms of the records' own statistics."""
+    return rank_terms(term_statistics(records, by), min_df, max_terms, by)
+
+
 def vocabulary_sizes(vocabulary: DataFrame, by: Sequence[str]) -> DataFrame:
     return vocabulary.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("vocabulary_size"))
 

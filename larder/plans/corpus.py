@@ -35,6 +35,12 @@ def versioned_corpus(spark: SparkSession, root: str, versions: int = VERSIONS) -
     return batch_ops.cumulative_versions(clean_corpus(spark, root, reuse=True), versions)
 
 
+def version_vocabularies(corpus: DataFrame, versions: int) -> DataFrame:
+    """version, term, term_id, tf, df of each growing version. Every batch is counted once, whatever holds it."""
+    by_batch = voc.term_statistics(corpus, by=("batch_id",))
+    return voc.rank_terms(voc.cumulative_statistics(by_batch, versions), by=("version",))
+
+
 def clean_training_records(spark: SparkSession, root: str) -> DataFrame:
     """The clean training corpus: record_id, batch_id, title, items."""
     return clean_corpus(spark, root).select("record_id", "batch_id", "title", "items")
@@ -97,7 +103,7 @@ def encode_queries(spark: SparkSession, root: str) -> DataFrame:
 def recommend_top_k(spark: SparkSession, root: str, k: int = rec.K) -> DataFrame:
     """The k best records by cosine for each item question: query_id, rank, record_id, title, score."""
     corpus = clean_corpus(spark, root, reuse=True)
-    vocabulary = materialize(voc.fit_vocabulary(corpus))
+    vocabulary = voc.fit_vocabulary(corpus)
     queries = read_table(spark, root, "ingredient_queries")
     top = rec.recommend_top_k(corpus, vocabulary, queries, k)
     titles = corpus.select("record_id", "title")
@@ -108,7 +114,7 @@ def ingredient_neighbors(spark: SparkSession, root: str, k: int = cosine.K) -> D
     """For every clean record, the k other records of most similar term counts by cosine:
     record_id, rank, neighbor_id, score."""
     corpus = clean_corpus(spark, root, reuse=True)
-    vocabulary = materialize(voc.fit_vocabulary(corpus))
+    vocabulary = voc.fit_vocabulary(corpus)
     vectors = materialize(cosine.record_count_vectors(corpus, vocabulary))
     return cosine.term_block_neighbors(vectors, k)
 
@@ -127,7 +133,7 @@ def cumulative_batches(spark: SparkSession, root: str, versions: int = VERSIONS)
 
 def vocabulary_by_version(spark: SparkSession, root: str, versions: int = VERSIONS) -> DataFrame:
     """Vocabulary of each growing version: version, term, term_id, tf, df."""
-    return voc.fit_vocabulary(versioned_corpus(spark, root, versions), by=("version",))
+    return version_vocabularies(clean_corpus(spark, root), versions)
 
 
 def vocabulary_guard(spark: SparkSession, root: str, versions: int = VERSIONS) -> DataFrame:
@@ -156,7 +162,7 @@ def vocabulary_growth(spark: SparkSession, root: str, versions: int = VERSIONS)
 def recommend_per_version(spark: SparkSession, root: str, versions: int = VERSIONS, k: int = rec.K) -> DataFrame:
     """Item questions answered against each growing version: version, query_id, rank, record_id, score."""
     corpus = versioned_corpus(spark, root, versions)
-    vocabulary = materialize(voc.fit_vocabulary(corpus, by=("version",)))
+    vocabulary = voc.fit_vocabulary(corpus, by=("version",))
     queries = read_table(spark, root, "ingredient_queries")
     return rec.recommend_top_k(corpus, vocabulary, queries, k, by=("version",)).select(
         "version", "query_id", "rank", "record_id", "score"
@@ -176,7 +182,7 @@ def evaluate_versions(spark: SparkSession, root: str, versions: int = VERSIONS,
         .select(F.col("record_id").alias("query_id"), hidden.alias("hidden"), F.filter("items", lambda x: x != hidden).alias("ingredients"))
     )
     learned = batch_ops.cumulative_versions(corpus, versions)
-    vocabulary = materialize(voc.fit_vocabulary(learned, by=("version",)))
+    vocabulary = voc.fit_vocabulary(learned, by=("version",))
     top = rec.recommend_top_k(learned, vocabulary, tests, k, by=("version",)).join(corpus.select("record_id", "items"), "record_id")
     judged = top.join(tests.select("query_id", "hidden"), "query_id").groupBy("version", "query_id").agg(
         F.bool_or(F.expr("array_contains(items, hidden)")).alias("hit")

@@ -129,7 +129,7 @@ def train_counts(corpus: DataFrame, folder: str) -> int:
 
     An empty vocabulary writes nothing.
     """
-    vocabulary = materialize(voc.fit_vocabulary(corpus))
+    vocabulary = voc.fit_vocabulary(corpus)
     size = vocabulary.count()
     if size:
         vocabulary_model(vocabulary).write().save(f"{folder}/models/vocabulary")
@@ -226,7 +226,7 @@ def recommend_from_version(
     # Partitioning the stored index by record lets the per-pair sums run without a shuffle.
     index = rec.by_record(spark.read.parquet(f"{folder}/count_index"))
     records = spark.read.parquet(f"{folder}/records")
-    qsets = rec.question_sets(rec.encode_queries(queries, vocabulary))
+    qsets = materialize(rec.question_sets(rec.known_terms(queries, vocabulary)))
     distinct_sets = qsets.where(F.col("query_id") == F.col("set_id")).select("set_id", "terms")
     top = rec.rank_sets(distinct_sets, index, rec.zero_fill_ids(records, k), k)
     return (
