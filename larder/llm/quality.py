@@ -110,7 +110,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     """Fit the score on all labelled documents.
 
     `labels` has doc_id and a 0/1 label; rows with nulls in either don't count, and nor do labels
-    of documents that don't exist. Without any labelled document every score is 0.5. `width` is the
+    of documents that don't exist. A document counts once for each of its rows; of labels that repeat an id, the
+    highest holds. Other columns are ignored. Without any labelled document every score is 0.5. `width` is the
     standard deviation of the Gaussian kernel over scaled statistics.
 
     Partitions reduce their documents to sums of the normal equations, which are added up in a few

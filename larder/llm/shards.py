@@ -42,7 +42,7 @@ def kd_shards(docs: DataFrame, n_shards: int, doc_id: str = "doc_id", text: str
     weight being bytes and the split as even as the shard count allows, until every leaf has the
     target size. All nodes of a depth are split together. A median is found by histograms of
     bounded size over ever narrower ranges; documents of equal value are ordered by a hash, so a
-    value that a third of all documents share is split like any other.
+    value that a third of all documents share is split like any other. So are rows that are equal in everything.
     """
     meta = docs.select(
         F.col(doc_id).alias("doc_id"),
@@ -50,9 +50,9 @@ def kd_shards(docs: DataFrame, n_shards: int, doc_id: str = "doc_id", text: str
         F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_crc32"),
         *[named(F.col(c)).alias(f"dim{i + 2}") for i, c in enumerate(c for c in categories if c in docs.columns)],
     )
-    meta = materialize(meta)
+    meta = materialize(meta.withColumn("row", F.monotonically_increasing_id()))
     ends = meta.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.max("size").alias("c"), F.count("*").alias("n")).first()
-    tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text_crc32"), 64 - TIE_BITS)
+    tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text_crc32", "row"), 64 - TIE_BITS)
     dims = [c for c in meta.columns if c.startswith("dim")]
     nodes = materialize(meta.select(
         "*", scaled(F.col("doc_id"), ends.a, ends.b).alias("dim0"),

@@ -142,12 +142,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     """Fit the classifier on at most `sample` labelled documents.
 
     `labels` has doc_id and a 0/1 label; rows with nulls in either don't count. The fit runs in one task over the bounded sample; the model that
-    comes back has a fixed size. Without labelled documents every score is 0.5.
+    comes back has a fixed size. Without labelled documents every score is 0.5. A document counts once for each of its rows; of labels that
+    repeat an id, the highest holds. Other columns are ignored, whatever their names.
     """
     known = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("labelled_id")).agg(F.max(label).cast("int").alias("y"))
     chosen = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(sample)
     # at most `sample` ids, so the texts stay where they are
-    rows = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("labelled_id")).select(F.lit(0).alias("all"), F.col("labelled_id"), F.col(text).alias("text"), "y")
+    texts = docs.select(F.col(doc_id).alias("labelled_id"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "labelled_id").select(F.lit(0).alias("all"), "labelled_id", "text", "y")
 
     def fit(group: pa.Table) -> pa.Table:
         group = group.sort_by("labelled_id")

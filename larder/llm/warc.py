@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import zlib
+import gzip
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,20 +79,23 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     rows.select(capture.alias("value")).write.option("lineSep", GAP).option("maxRecordsPerFile", CAPTURES).option("compression", "gzip").text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple]:
-    """The records of an uncompressed archive as RECORD has them; content that isn't HTTP has no head."""
-    at = 0
-    while (at := data.find(b"WARC/1.", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        start, size = end + 4, int(headers.get("content-length", 0))
-        block, head = data[start : start + size], None
+def parse_records(archive: BinaryIO) -> Iterator[tuple]:
+    """The records of an uncompressed archive as RECORD has them, one held at a time; content that isn't HTTP has no head.
+
+    Lines between records that don't start one are skipped.
+    """
+    while line := archive.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        headers = {}
+        while (line := archive.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name.strip().lower()] = value.strip()
+        block, head = archive.read(int(headers.get("content-length", 0))), None
         if headers.get("content-type", "").startswith("application/http") and b"\r\n\r\n" in block:
             raw, _, block = block.partition(b"\r\n\r\n")
             head = raw.decode("utf-8", "replace")
         yield *(headers.get(h) for h in _HEADERS), head, block
-        at = start + size
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +110,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for files in batches:
             for content in files["content"]:
                 rows, size = [], 0
-                for row in parse_records(_plain(content.as_py())):
+                for row in parse_records(_unpacked(content.as_buffer())):
                     rows.append(row)
                     size += len(row[-1])
                     if size > HANDED:
@@ -117,28 +122,35 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc}").load(path).select("content").mapInArrow(records, RECORD)
 
 
-def _plain(data: bytes) -> bytes:
-    out = []
-    while data[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        out.append(member.decompress(data))
-        data = member.unused_data
-    return b"".join(out) if out else data
+def _unpacked(archive: pa.Buffer) -> BinaryIO:
+    """The archive as a stream, unpacked as it is read."""
+    raw = pa.BufferReader(archive)
+    packed = archive.size > 1 and archive[:2].to_pybytes() == b"\x1f\x8b"
+    return gzip.GzipFile(fileobj=raw) if packed else io.BufferedReader(raw)
 
 
 def assemble(records: DataFrame) -> DataFrame:
     """One nested row per capture: its response or revisit with the request and metadata that name it.
 
     Returns (record_id, target_uri, response, request, metadata); body_bytes and body_sha1 (base32) of
-    a response are those of its body as read, whatever its headers say. Records are joined through
+    a response are those of its body as read, whatever its headers say. Records meet through
     their concurrent-to identifiers, wherever in the archives they lie. A capture without a request or
-    metadata record has a null there; such records without a response are left out.
+    metadata record has a null there; such records without a response are left out. Records that repeat an
+    identifier count once; a response without one is a capture of its own.
     """
-    kind = lambda *names: records.where(F.col("record_type").isin(*names))
-    # measured before the joins, so that a job which needs no more of the bodies doesn't move them
+    main, kind = F.col("record_type").isin("response", "revisit"), F.col("record_type")
+    own = F.coalesce("record_id", F.concat(F.lit("row "), F.monotonically_increasing_id().cast("string")))
+    # measured before the shuffle, so that a job which needs no more of the bodies doesn't move them
     measured = F.octet_length("body").cast("long").alias("body_bytes"), base32_sha1(F.col("body")).alias("body_sha1")
-    responses = kind("response", "revisit").select("record_id", "target_uri", F.struct("record_type", "payload_digest", "refers_to_uri", "head", "body", *measured).alias("response"))
-    requests = kind("request").select(F.col("concurrent_to").alias("record_id"), F.struct("head").alias("request"))
-    fields = F.str_to_map(F.rtrim(F.col("body").cast("string")), F.lit("\r\n"), F.lit(": "))
-    metadata = kind("metadata").select(F.col("concurrent_to").alias("record_id"), fields.alias("metadata"))
-    return responses.join(requests, "record_id", "left").join(metadata, "record_id", "left")
+    capture = F.when(main, own).when(kind.isin("request", "metadata"), F.col("concurrent_to")).alias("capture")
+    of_response = ("record_id", "target_uri", "record_type", "payload_digest", "refers_to_uri", "head", "body", "body_bytes", "body_sha1")
+    known = records.select("*", capture, *measured).where("capture is not null")
+    pick = lambda column, on, name: F.first(F.when(on, F.col(column)), ignorenulls=True).alias(name)
+    joined = known.groupBy("capture").agg(
+        *[pick(c, main, c) for c in of_response],
+        F.max(kind == "request").alias("requested"), pick("head", kind == "request", "request_head"), pick("body", kind == "metadata", "fields"),
+    )
+    fields = F.str_to_map(F.rtrim(F.col("fields").cast("string")), F.lit("\r\n"), F.lit(": "))
+    return joined.where("record_type is not null").select(
+        "record_id", "target_uri", F.struct(*of_response[2:]).alias("response"),
+        F.when(F.col("requested"), F.struct(F.col("request_head").alias("head"))).alias("request"), fields.alias("metadata"))

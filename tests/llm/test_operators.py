@@ -100,6 +100,19 @@ def test_top_products(spark, monkeypatch):
     assert top_products.top_products(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_repeated_ids_are_rows_of_their_own(spark):
+    """Made-up vectors under one id: each is a candidate, and each query row finds the other."""
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [0.5, 0.5]), (3, [0.25, 0.0]), (3, [0.5, 0.0])]
+    got = top_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(2), F.col("vec_id") == 0, k=3, scale=4)
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got.collect()) == [(0, 1, 1, 8), (0, 1, 1, 8), (0, 2, 0, 0), (0, 2, 3, 8), (0, 3, 3, 0), (0, 3, 3, 4)]
+
+
+def test_equal_rows_are_spread_over_shards(spark):
+    docs = [(i, "x" * (i % 50)) for i in range(500)] + [(7, "salt" * 5)] * 2000
+    size = shards.kd_shards(frame(spark, docs), 5).groupBy("shard").agg(F.sum("size").alias("s")).toPandas().s
+    assert len(size) == 5 and size.max() - size.min() < 200
+
+
 def test_shards(spark):
     docs = [(i, "x" * (i * 37 % 101)) for i in range(2000)] + [(2000, None), (2000, None)]
     got = shards.kd_shards(frame(spark, docs), 5).toPandas()
@@ -176,6 +189,15 @@ def test_plain_archives_are_read_like_gzipped_ones(spark, tmp_path):
     assert sorted((r.record_id, bytes(r.body)) for r in warc.read_records(spark, str(tmp_path)).collect()) == [("<a>", b"salt"), ("<b>", b"salt")]
 
 
+def test_archives_of_many_gzip_members(spark, tmp_path):
+    """Crawl archives are gzipped record by record."""
+    body = os.urandom(2000)
+    record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: 2000\r\n\r\n%s\r\n\r\n"
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record % (i, body), 1) for i in range(20_000)))
+    read = warc.read_records(spark, str(tmp_path)).agg(F.countDistinct("record_id"), F.min(F.octet_length("body")), F.max(F.octet_length("body")))
+    assert tuple(read.first()) == (20_000, 2000, 2000)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts: half of them end in marks, a few hold an insult."""
@@ -195,6 +217,7 @@ def test_quality_on_unseen_documents(labelled):
 
 def test_toxicity_on_unseen_documents(labelled):
     docs, labels = labelled
+    docs = docs.withColumns({"y": F.lit(1), "labelled_id": F.lit(2)})
     score = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_score("text", toxicity.fit_toxicity(docs, labels)).alias("s")).collect()}
     assert np.mean([(score[i] >= 0.7) == (i % 5 == 0) for i in range(0, 600, 3)]) > 0.95
 
