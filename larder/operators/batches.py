@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.payloads import decode_payload
+from larder.sources.tables import materialize
 
 CHUNK_WIDTH = 1 << 20
 BATCH_SIZE = 10_000
@@ -69,7 +70,8 @@ def batch_by_count(
 
     Undecodable messages take no place. Columns: `keep`, ``ordinal, batch_id``.
     """
-    decoded = decode_messages(messages, keep=("partition", "offset")).where("decodable")
+    # decoded once, although numbering reads the rows twice
+    decoded = materialize(decode_messages(messages, keep=("partition", "offset")).where("decodable"))
     numbered = number_in_order(decoded, start=start)
     return numbered.select(
         *keep, "ordinal", F.floor(F.col("ordinal") / F.lit(size)).cast("long").alias("batch_id")
