@@ -228,6 +228,49 @@ def with_centre_distances(
     return df.mapInPandas(add, schema)
 
 
+ROUND_SCHEMA = "cluster_id int, rows long, changed long, total array<double>"
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Position of each vector's nearest centre, the first of equally near ones."""
+    dist = np.empty((len(vectors), len(centres)))
+    for j, centre in enumerate(centres):
+        diff = vectors - centre
+        dist[:, j] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+    return dist.argmin(axis=1)
+
+
+def round_sums(
+    df: DataFrame, centres: Sequence[tuple[int, Sequence[float]]], previous: Sequence[tuple[int, Sequence[float]]] | None
+) -> DataFrame:
+    """What one k-means round needs from `df` (``cluster_id, vector``): per task and cluster, the number and
+    the sum of the vectors nearest to its centre, and how many of them were assigned elsewhere before.
+
+    Before means nearest to one of the `previous` centres, or, without these, the row's own ``cluster_id``. Both lists
+    are ordered by cluster id and name the same clusters. Rows are added up inside the task, so none is shuffled.
+    """
+    ids = np.array([cid for cid, _ in centres], dtype=np.int32)
+    now = np.array([list(c) for _, c in centres], dtype=np.float64)
+    before = None if previous is None else np.array([list(c) for _, c in previous], dtype=np.float64)
+
+    def add(batches):
+        rows, changed, total = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), np.zeros(now.shape)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            vectors = _stack(pdf["vector"])
+            own = _nearest(vectors, now)
+            was = pdf["cluster_id"].to_numpy() if before is None else ids[_nearest(vectors, before)]
+            rows += np.bincount(own, minlength=len(ids))
+            changed += np.bincount(own[was != ids[own]], minlength=len(ids))
+            for j in np.unique(own):
+                total[j] += vectors[own == j].sum(axis=0)
+        held = np.flatnonzero(rows)
+        yield pd.DataFrame({"cluster_id": ids[held], "rows": rows[held], "changed": changed[held], "total": list(total[held])})
+
+    return df.select("cluster_id", "vector").mapInPandas(add, ROUND_SCHEMA)
+
+
 def nearest_of(centres_col: str) -> Column:
     """struct<distance, cluster_id> of the nearest centre in a with_centre_distances column;
     ties go to the lower cluster id."""

@@ -129,8 +129,9 @@ def cluster_geometry(features: DataFrame) -> list[tuple[int, list[float], float,
     return [(r["cluster_id"], centres[r["cluster_id"]], float(r["radius"] or 0.0), int(r["rows"])) for r in stats]
 
 
-def exact_nearest(features: DataFrame, sources: DataFrame, k: int = SIMILAR) -> DataFrame:
-    """The k rows nearest to each source over all rows whose title differs from the source's.
+def exact_nearest(features: DataFrame, sources: DataFrame, k: int = SIMILAR, same_title: bool = False) -> DataFrame:
+    """The k rows nearest to each source over all rows whose title differs from the source's; with
+    `same_title`, over all rows but the source itself.
 
     `sources` has ``source_id``. Columns out: ``source_id, rank, record_id, title, distance``,
     ordered by distance rounded to 6 places, then record id.
@@ -142,16 +143,20 @@ def exact_nearest(features: DataFrame, sources: DataFrame, k: int = SIMILAR) ->
     ).select(
         F.col("record_id").alias("source_id"),
         F.col("vector").alias("source_vector"),
-        F.col("title").alias("source_title"),
+        *([] if same_title else [F.col("title").alias("source_title")]),
     )
+    asked = src.columns
+
+    def nearest(blocks: DataFrame) -> DataFrame:
+        # the source may take one of the places
+        near = nearest_in_blocks(blocks, rows, ["cluster_id"], k + 1 if same_title else k)
+        return _ranked(near.where("source_id != record_id") if same_title else near, k)
+
     src = with_centre_distances(
         src, [(cid, centre, radius) for cid, centre, radius, _ in sorted(geometry)], "source_vector", "bounds"
     )
     # Phase 1: the nearest cluster gives an upper bound on the k-th distance.
-    first = src.select(
-        "source_id", "source_vector", "source_title", nearest_of("bounds")["cluster_id"].alias("cluster_id")
-    )
-    top1 = _ranked(nearest_in_blocks(first, rows, ["cluster_id"], k), k)
+    top1 = nearest(src.select(*asked, nearest_of("bounds")["cluster_id"].alias("cluster_id")))
     upper = top1.groupBy("source_id").agg(
         F.max("distance").alias("kth"), F.count(F.lit(1)).alias("found")
     )
@@ -159,12 +164,11 @@ def exact_nearest(features: DataFrame, sources: DataFrame, k: int = SIMILAR) ->
     limit = F.when(F.col("found") >= k, F.col("kth") + _SLACK)
     pairs = (
         src.join(upper, "source_id", "left")
-        .select("source_id", "source_vector", "source_title", limit.alias("limit"), F.explode("bounds").alias("b"))
+        .select(*asked, limit.alias("limit"), F.explode("bounds").alias("b"))
         .where(
             F.col("limit").isNull()
             | (F.greatest(F.col("b.distance") - F.col("b.radius"), F.lit(0.0)) <= F.col("limit"))
         )
-        .select("source_id", "source_vector", "source_title", F.col("b.cluster_id").alias("cluster_id"))
+        .select(*asked, F.col("b.cluster_id").alias("cluster_id"))
     )
-    ranked = _ranked(nearest_in_blocks(pairs, rows, ["cluster_id"], k), k)
-    return ranked.select("source_id", F.col("rank").cast("int").alias("rank"), "record_id", "title", "distance")
+    return nearest(pairs).select("source_id", F.col("rank").cast("int").alias("rank"), "record_id", "title", "distance")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import batches as batch_ops
-from larder.operators import cooccurrence, cosine
+from larder.operators import cooccurrence, cosine, pantry
 from larder.operators import recommend as rec
 from larder.operators import records as rec_ops
 from larder.operators import vocabulary as voc
@@ -124,6 +124,11 @@ def items_used_together(spark: SparkSession, root: str) -> DataFrame:
     return cooccurrence.items_used_together(clean_corpus(spark, root, reuse=True))
 
 
+def recipes_from_pantry(spark: SparkSession, root: str, k: int = pantry.K) -> DataFrame:
+    """query_id, rank, record_id, title, used_items, missing_items: the records that need the fewest items beyond those asked with."""
+    return pantry.fewest_missing(clean_corpus(spark, root, reuse=True), read_table(spark, root, "ingredient_queries"), k)
+
+
 def cumulative_batches(spark: SparkSession, root: str, versions: int = VERSIONS) -> DataFrame:
     """Batch rows of each growing version: version, record_id, batch_id (repeats kept)."""
     return batch_ops.cumulative_versions(_batches(spark, root), versions).select(

@@ -11,7 +11,7 @@ the new one is complete, whether its training still runs or has failed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from larder.operators import cooccurrence
 from larder.operators import models as md
 from larder.operators import neighbors as nb
 from larder.operators import recommend as rec
+from larder.operators import substitutes, tuning
 from larder.operators import vocabulary as voc
 from larder.operators.records import clean_records
 from larder.plans.corpus import VERSIONS, clean_corpus
@@ -107,6 +108,53 @@ def fresh_hash_neighbors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def item_substitutes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """term, rank, substitute, similarity: the five items used in the most similar company as each known item.
+
+    `folder`, by default a new one in the shared folder, gets the learned embeddings (term, vector).
+    """
+    folder = folder or run_dir(spark, "term-embeddings")
+    corpus = clean_corpus(spark, root, reuse=True)
+    if voc.embedding_vocabulary(corpus).isEmpty():
+        return spark.createDataFrame([], "term string, rank int, substitute string, similarity double")
+    md.term_vectors(md.fit_term_embeddings(corpus)).write.parquet(folder)
+    return substitutes.closest_terms(spark.read.parquet(folder))
+
+
+def tune_hash_search(
+    spark: SparkSession, root: str, folder: str | None = None, lengths: Sequence[float] = (0.5, 1.0, 2.0, 4.0)
+) -> DataFrame:
+    """bucket_length, sources, neighbors, candidates, found: what the hash search would find and compare with each bucket length.
+
+    `folder`, by default a new one in the shared folder, gets the unit vectors (hash_table, vector) drawn for all lengths.
+    """
+    folder = folder or run_dir(spark, "unit-vectors")
+    features = read_table(spark, root, "recipe_features")
+    dimensions = features.agg(F.max(F.size("vector"))).first()[0] or 1
+    units = tuning.draw_unit_vectors(md.HASH_TABLES, dimensions, md.SEED)
+    spark.createDataFrame(list(enumerate(units)), "hash_table int, vector array<double>").write.parquet(folder)
+    named = nb.resolve_titles(features, read_table(spark, root, "title_queries"))
+    return tuning.hash_search_recall(features, named.select(F.col("record_id").alias("source_id")).distinct(), units, lengths)
+
+
+def choose_cluster_count(
+    spark: SparkSession, root: str, folder: str | None = None, counts: Sequence[int] = (5, 10, 20, 40)
+) -> DataFrame:
+    """k, clusters, silhouette, best: how well the stored vectors fall into each number of clusters.
+
+    `folder`, by default a new one in the shared folder, gets the assignments (k, record_id, cluster_id).
+    """
+    folder = folder or run_dir(spark, "cluster-counts")
+    vectors = materialize(read_table(spark, root, "recipe_features").select("record_id", "vector"))
+    scores = []
+    for k in [] if vectors.isEmpty() else counts:
+        assigned = md.assign_to_model(vectors, md.fit_kmeans(vectors, k))
+        assigned.select(F.lit(k).alias("k"), "record_id", "cluster_id").write.mode("append").parquet(folder)
+        scores.append((k, *tuning.silhouette(assigned)))
+    best = min(scores, key=lambda s: (-round(s[2], 6), s[0]), default=None)
+    return spark.createDataFrame([(*s, s == best) for s in scores], "k int, clusters int, silhouette double, best boolean")
+
+
 def vocabulary_model(vocabulary: DataFrame) -> CountVectorizerModel:
     """The vocabulary as an MLlib count-vector model (terms in term_id order).
 
