@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -15,6 +17,10 @@ from larder.sources.tables import materialize
 
 SEED = 42
 BLOCK = 4096
+#: Most segments that a pair has to agree in.
+MOST_EQUAL = 4
+#: Room in a cell's number for the choice of segments.
+CHOICE_BITS = 16
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -54,30 +60,46 @@ def segment_masks(segments: int) -> list[tuple[int, int]]:
     return [(a, (1 << (b - a)) - 1) for a, b in zip(edges, edges[1:])]
 
 
-def ring_links(prints: np.ndarray, others: np.ndarray, start: int, max_bits: int) -> np.ndarray:
-    """Which pairs pass the pigeonring chain from segment `start` and differ in at most `max_bits` bits.
+def equal_choices(segments: int, max_bits: int) -> list[tuple[int, ...]]:
+    """The segments that may be equal in a pair: at most max_bits of them differ, so at least the others agree."""
+    return list(combinations(range(segments), segments - max_bits))
+
+
+def enough_segments(rows: int, max_bits: int, cell_rows: int) -> int:
+    """How many segments keep cells at about `cell_rows` rows. More of them agree in more bits, but in more choices."""
+    segments = max_bits + 1
+    while segments < max_bits + MOST_EQUAL and rows >> (64 * (segments - max_bits) // segments) > cell_rows:
+        segments += 1
+    return segments
+
+
+def ring_links(prints: np.ndarray, others: np.ndarray, starts: tuple[int, ...], segments: int, max_bits: int) -> np.ndarray:
+    """Which pairs pass the pigeonring chain from one of the `starts` and differ in at most `max_bits` bits.
 
     If two fingerprints differ in at most k bits, then on a ring of m segments there is a start from
-    which every chain of l segments has at most l * k / m differing bits. All rows given here
-    agree in the start segment; longer chains thin the pairs out before the full comparison.
+    which every chain of l segments has at most l * k / m differing bits. With m > k, that is a segment in which
+    they agree, as all rows given here do in `starts`; longer chains thin the pairs out before the full comparison.
     """
-    ring = segment_masks(max_bits + 1)
+    ring = segment_masks(segments)
     differ = prints[:, None] ^ others[None, :]
-    shift, mask = ring[(start + 1) % len(ring)]
-    spent = np.bitwise_count(differ & np.uint64(mask << shift))
-    passed = np.flatnonzero((spent <= 2 * max_bits // len(ring)).ravel())
-    flat, spent = differ.ravel()[passed], spent.ravel()[passed]
-    for length in range(3, len(ring) + 1):
-        shift, mask = ring[(start + length - 1) % len(ring)]
-        spent = spent + np.bitwise_count(flat & np.uint64(mask << shift))
-        keep = spent <= length * max_bits // len(ring)
-        passed, flat, spent = passed[keep], flat[keep], spent[keep]
     out = np.zeros(differ.size, bool)
-    out[passed[np.bitwise_count(flat) <= max_bits]] = True
+    for start in starts:
+        shift, mask = ring[(start + 1) % segments]
+        spent = np.bitwise_count(differ & np.uint64(mask << shift))
+        passed = np.flatnonzero((spent <= 2 * max_bits // segments).ravel())
+        flat, spent = differ.ravel()[passed], spent.ravel()[passed]
+        for length in range(3, segments + 1):
+            shift, mask = ring[(start + length - 1) % segments]
+            spent = spent + np.bitwise_count(flat & np.uint64(mask << shift))
+            keep = spent <= length * max_bits // segments
+            passed, flat, spent = passed[keep], flat[keep], spent[keep]
+        out[passed[np.bitwise_count(flat) <= max_bits]] = True
     return out.reshape(differ.shape)
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4, cell_rows: int = BLOCK
+) -> DataFrame:
     """Groups of documents whose fingerprints are linked by at most `max_bits` differing bits.
 
     Returns (doc_id, fingerprint long, component_id): one row per row of `docs`; component_id is the
@@ -86,25 +108,29 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     a group unless the whole group has none. Other columns are ignored.
 
     Documents become fingerprints before anything is shuffled, equal fingerprints become one, and
-    only those that agree in one of max_bits + 1 segments meet, in blocks of bounded size.
+    only those that agree in one of max_bits + 1 segments meet, in blocks of bounded size. Where these cells would hold more
+    than about `cell_rows` fingerprints, there are more segments, and pairs meet that agree in several. No link is lost.
     """
     prints = materialize(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(shingle)(F.col(text)).alias("fingerprint")))
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    ring = segment_masks(max_bits + 1)
-    cells = groups.select(
-        "fingerprint",
-        F.explode(
-            F.array(*[F.shiftrightunsigned("fingerprint", s).bitwiseAND(m) + F.lit(i << 40) for i, (s, m) in enumerate(ring)])
-        ).alias("cell"),
-    )
+    different = prints.agg(F.approx_count_distinct("fingerprint")).first()[0]
+    segments = enough_segments(different, max_bits, cell_rows)
+    ring, choices = segment_masks(segments), equal_choices(segments, max_bits)
+    masks = np.array([sum(ring[i][1] << ring[i][0] for i in chosen) for chosen in choices], np.uint64).view(np.int64).tolist()
+    # the number of the choice, then a hash of what agrees
+    cell = [
+        F.shiftrightunsigned(F.xxhash64(F.col("fingerprint").bitwiseAND(F.lit(m))), CHOICE_BITS).bitwiseOR(F.lit(i << 64 - CHOICE_BITS))
+        for i, m in enumerate(masks)
+    ]
+    cells = groups.select("fingerprint", F.explode(F.array(*cell)).alias("cell"))
 
     def link(group: pa.Table) -> pa.Table:
         prints = group["fingerprint"].to_numpy()
         bits, cell = prints.view(np.uint64), group["cell"].to_numpy()
         found = [(np.zeros(0, np.int64),) * 2]
         for left, right in cells_of(group, "cell"):
-            start = int(cell[left[0]] >> 40)
-            found.append(link_cell(left, right, lambda a, b: ring_links(bits[a], bits[b], start, max_bits)))
+            starts = choices[int(cell[left[0]]) >> 64 - CHOICE_BITS]
+            found.append(link_cell(left, right, lambda a, b: ring_links(bits[a], bits[b], starts, segments, max_bits)))
         return pa.table({"a": prints[np.concatenate([x for x, _ in found])], "b": prints[np.concatenate([y for _, y in found])]})
 
     links = spread(materialize(cells), "cell", "fingerprint", BLOCK).groupBy(*GROUP).applyInArrow(link, "a long, b long")

@@ -64,6 +64,31 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(frame(spark, docs).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("cell_rows", [16, 0])
+def test_near_duplicates_with_more_segments(spark, cell_rows):
+    """Cells that may hold few fingerprints need more segments and lead to the same groups."""
+    docs = made_up_docs()
+    got = simhash.near_duplicates(frame(spark, docs), cell_rows=cell_rows).collect()
+    assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in got} == brute.near_duplicates(docs)
+
+
+@pytest.mark.parametrize("segments", [5, 6, 7, 8])
+def test_fingerprints_meet_in_some_cell_if_they_differ_in_few_bits(segments):
+    rng = random.Random(segments)
+    ring = simhash.segment_masks(segments)
+    for bits in [0, 1, 2, 3, 4, 4, 4, 4, 5, 6] * 100:
+        one = rng.getrandbits(64)
+        other = one ^ sum(1 << b for b in rng.sample(range(64), bits))
+        agree = [c for c in simhash.equal_choices(segments, 4) if all((one ^ other) >> ring[i][0] & ring[i][1] == 0 for i in c)]
+        pair = np.array([one], np.uint64), np.array([other], np.uint64)
+        assert any(simhash.ring_links(*pair, c, segments, 4)[0, 0] for c in agree) == (bits <= 4)
+
+
+def test_segments_grow_with_the_fingerprints():
+    grown = [simhash.enough_segments(10**n, 4, simhash.BLOCK) for n in range(3, 13)]
+    assert grown == sorted(grown) and grown[0] == 5 and grown[-1] > 6
+
+
 def test_one_document_stays_of_each_group_whatever_the_ids(spark, tmp_path):
     rng = random.Random(4)
     a, b, c, d = (" ".join(rng.choice(WORDS) + str(rng.randrange(40)) for _ in range(60)) for _ in range(4))
