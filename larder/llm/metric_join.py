@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.cells import GROUP, cells_of, link_cell, spread
-from larder.llm.components import connected_components
+from larder.llm.components import connected_components, look_up
 from larder.sources.tables import materialize
 
 BLOCK = 2048
@@ -50,7 +50,8 @@ def linked_vectors(
     inequality requires of any partner there. So each cell finds all links of its residents alone.
     """
     rows = materialize(vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).alias("vector")))
-    usable = rows.where(comparable(F.col("vector")) & F.col("label").isNotNull())
+    links_at_all = comparable(F.col("vector")) & F.col("label").isNotNull()
+    usable = rows.where(links_at_all)
     distinct = materialize(
         usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
         .withColumn("node", F.xxhash64("label", "vector", "first_id"))
@@ -109,17 +110,14 @@ def linked_vectors(
     found = materialize(spread(materialize(cells), "cell", "node", BLOCK).groupBy(*GROUP).applyInArrow(link, "node long, other long, links long"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     parts = connected_components(found.where("node != other").select("node", "other")).withColumnRenamed("node", "part_node")
-    named = distinct.join(counts, "node", "left").join(parts, F.col("node") == F.col("part_node"), "left").select(
-        "label", "vector", "first_id", F.coalesce("component", "node").alias("part"),
+    named = materialize(distinct.join(counts, "node", "left").join(parts, F.col("node") == F.col("part_node"), "left").select(
+        "label", "vector", "first_id", "weight", F.coalesce("component", "node").alias("part"),
         # a vector's own copies count as its links, itself doesn't
-        (F.coalesce("links", F.lit(0)) - 1).alias("n_links"),
-    )
-    smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    by_vector = named.join(smallest, "part").select(
-        F.col("label").alias("l"), F.col("vector").alias("v"), "n_links", F.col("component_id").alias("c"))
-    return rows.join(by_vector, (F.col("label") == F.col("l")) & (F.col("vector") == F.col("v")), "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("c", "vec_id").alias("component_id"),
-        F.coalesce(F.coalesce("c", "vec_id") == F.col("vec_id"), F.lit(True)).alias("kept"),
-    )
+        (F.coalesce("links", F.lit(0)) - 1).cast("long").alias("n_links"),
+    ))
+    smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"), F.count("*").alias("with_key"))
+    different, total = named.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).first()
+    by_vector = look_up(named, smallest, ["part"], different).select("label", "vector", "n_links", "component_id", F.col("weight").alias("with_key"))
+    linked = look_up(usable, by_vector, ["label", "vector"], total).select("vec_id", "n_links", F.coalesce("component_id", "vec_id").alias("component_id"))
+    alone = rows.where(~links_at_all).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from larder.llm.cells import GROUP, cells_of, link_cell, spread
-from larder.llm.components import connected_components
+from larder.llm.components import connected_components, look_up
 from larder.sources.tables import materialize
 
 SEED = 42
@@ -112,8 +112,8 @@ def near_duplicates(
     than about `cell_rows` fingerprints, there are more segments, and pairs meet that agree in several. No link is lost.
     """
     prints = materialize(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(shingle)(F.col(text)).alias("fingerprint")))
-    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    different = prints.agg(F.approx_count_distinct("fingerprint")).first()[0]
+    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    total, different = prints.agg(F.count("*"), F.approx_count_distinct("fingerprint")).first()
     segments = enough_segments(different, max_bits, cell_rows)
     ring, choices = segment_masks(segments), equal_choices(segments, max_bits)
     masks = np.array([sum(ring[i][1] << ring[i][0] for i in chosen) for chosen in choices], np.uint64).view(np.int64).tolist()
@@ -135,10 +135,10 @@ def near_duplicates(
 
     links = spread(materialize(cells), "cell", "fingerprint", BLOCK).groupBy(*GROUP).applyInArrow(link, "a long, b long")
     parts = connected_components(links)
-    named = (
+    named = materialize(
         groups.join(parts, groups.fingerprint == parts.node, "left")
-        .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("part"))
+        .select("fingerprint", "first_id", "copies", F.coalesce("component", "fingerprint").alias("part"))
     )
-    smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    by_print = named.join(smallest, "part").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"), F.count("*").alias("with_key"))
+    by_print = look_up(named, smallest, ["part"], different).select("fingerprint", "component_id", F.col("copies").alias("with_key"))
+    return look_up(prints, by_print, ["fingerprint"], total).select("doc_id", "fingerprint", "component_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from larder.llm import bpe, metric_join, packing, quality, queries, shards, simhash, substrings, top_products, toxicity, warc
+from larder.llm import bpe, components, metric_join, packing, quality, queries, shards, simhash, substrings, top_products, toxicity, warc
 from tests.llm import brute
 
 WORDS = "salt pepper onion garlic butter flour sugar water rice bean".split()
@@ -57,6 +57,22 @@ def test_line_breaks_outlast_the_removal_of_passages(spark, tmp_path):
     assert digests == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in joined.items()}
 
 
+@pytest.mark.parametrize("common", [1000, 5, 1])
+def test_components_with_common_nodes(spark, monkeypatch, common):
+    """Chains, a star that holds most links, and links of a node to itself; with few common nodes, both ways of lookup are used."""
+    monkeypatch.setattr(components, "COMMON", common)
+    rng = random.Random(5)
+    links = [(i, i + 1) for i in range(1000, 1040) if i % 8] + [(500, i) for i in range(300, 900)] + [(7, 7), (899, 2), (2, 899)]
+    links += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(90)]
+    lowest = {n: n for link in links for n in link}
+    while any(lowest[a] != lowest[b] for a, b in links):
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    got = components.connected_components(spark.createDataFrame(links, "x long, y long")).collect()
+    linked = {n for a, b in links if a != b for n in (a, b)}
+    assert len(got) == len(linked) and {r.node: r.component for r in got} == {n: lowest[n] for n in linked}
+
+
 def test_near_duplicates(spark):
     docs = made_up_docs()
     got = simhash.near_duplicates(frame(spark, docs)).collect()
