@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pytest
 
@@ -84,6 +85,29 @@ def test_recommend_top_k_without_broadcast(spark, root, records, monkeypatch):
         assert math.isclose(got[key][1], score, abs_tol=1e-9)
 
 
+def test_recommend_over_several_stretches_of_records(spark):
+    """Later records are compared only where they can still win, and none once a question has its perfect records."""
+    from larder.operators import recommend, vocabulary
+
+    rng = random.Random(5)
+    draw = lambda most: [f"item {int(30 * rng.random() ** 2)}" for _ in range(rng.randint(1, most))]
+    rows = [(i, draw(7) + ["item 0"] * rng.choice((0, 0, 3))) for i in range(3000)]
+    questions = [(i, draw(5)) for i in range(60)]
+    records = spark.createDataFrame(rows, "record_id long, items array<string>")
+    vocab = vocabulary.fit_vocabulary(records)
+    assert len(recommend._stretches(recommend.record_vectors(records, vocab))) == 3
+    top = recommend.recommend_top_k(records, vocab, spark.createDataFrame(questions, "query_id long, ingredients array<string>"))
+    got = {(r.query_id, r.rank): r.record_id for r in top.collect()}
+    known = {r.term for r in vocab.collect()}
+    for query, asked in questions:
+        terms = set(asked) & known
+        score = lambda items: sum(t in terms for t in items) / math.sqrt(len(terms) * sum(items.count(t) ** 2 for t in set(items) & known))
+        best = sorted((-round(score(items), 6), i) for i, items in rows if known & set(items))[:5]
+        assert [got[query, rank] for rank in range(1, 6)] == [i for _, i in best]
+    sets = spark.createDataFrame([(1, [2, 0], 1.0), (2, [2, 0], 0.8)], "set_id long, terms array<int>, floor double")
+    assert {(r.set_id, r.term_id, r.band) for r in recommend._asked(sets).collect()} == {(2, 2, 1), (2, 2, 2), (2, 2, 3)}
+
+
 def test_vocabulary_by_version(spark, root, records):
     got = {}
     for r in corpus.vocabulary_by_version(spark, root).collect():
