@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from larder.operators import pantry, spelling, substitutes
 from larder.operators.clusters import refine_clusters
@@ -101,6 +102,17 @@ def test_pantry_with_long_lists(spark, monkeypatch, broadcast_rows):
     assert ranked(got.collect(), "query_id", *PANTRY) == fewest_missing(records, questions)
 
 
+def test_pantry_broadcasts_only_what_fits_in_all_places(spark, monkeypatch, capsys):
+    """Six items at hand are looked up in sixteen places each, so they make a table of 96 rows."""
+    records = spark.createDataFrame([(i, f"r{i}", ["salt", f"i{i}"]) for i in range(9)], "record_id long, title string, items array<string>")
+    questions = spark.createDataFrame([(1, ["salt", "i1", "i2"]), (2, ["i3", "i4", "i5"])], "query_id long, ingredients array<string>")
+    for most, hinted in ((95, False), (96, True)):
+        monkeypatch.setattr(pantry, "MAX_BROADCAST_ITEMS", most)
+        pantry._fewest_missing(pantry.rarest_first(records), questions.select(
+            F.col("query_id").alias("set_id"), F.col("ingredients").alias("at_hand"), F.lit(2**31 - 1).alias("most")), 5).explain(True)
+        assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
 def test_refined_clusters_are_those_of_plain_kmeans(spark):
     """Rows start in mixed-up clusters, so that several rounds are needed; one cluster loses all its rows."""
     draw = np.random.default_rng(3)
