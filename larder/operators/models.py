@@ -27,6 +27,8 @@ HASH_TABLES = 3
 BUCKET_LENGTH = 2.0
 CLUSTERS = 20
 MAX_ITER = 20
+# Vectors that one task of a k-means fit holds, at most (about 90 MB with 100 values each).
+TASK_VECTORS = 100_000
 
 
 def _ordered(df: DataFrame, partitions: int) -> DataFrame:
@@ -98,14 +100,19 @@ def hash_buckets(vectors: DataFrame, model: BucketedRandomProjectionLSHModel) ->
     ).drop("features", "hashes")
 
 
+def fit_partitions(vectors: DataFrame) -> int:
+    """One partition per core, or more, so that none holds more than about TASK_VECTORS rows."""
+    return max(vectors.sparkSession.sparkContext.defaultParallelism, -(-vectors.count() // TASK_VECTORS))
+
+
 def fit_kmeans(
     vectors: DataFrame, k: int = CLUSTERS, max_iter: int = MAX_ITER, seed: int = SEED, partitions: int | None = None
 ) -> KMeansModel:
     """Euclidean k-means on the (unnormalised) vectors.
 
-    There are fewer centres than k where there are fewer different vectors.
+    There are fewer centres than k where there are fewer different vectors. The number of tasks grows with the vectors.
     """
-    parts = partitions or vectors.sparkSession.sparkContext.defaultParallelism
+    parts = partitions or fit_partitions(vectors)
     rows = _ordered(vectors.select("record_id", array_to_vector("vector").alias("features")), parts)
     # the block solver fails where there are fewer centres than k
     kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, solver="row", featuresCol="features", predictionCol="cluster_id")

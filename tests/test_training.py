@@ -129,3 +129,13 @@ def test_vocabulary_is_read_without_its_model(spark, tmp_path):
     vocabulary = spark.createDataFrame([("salt", 0), ("rice", 1)], "term string, term_id int")
     training.save_serving_tables(corpus, vocabulary, str(tmp_path))
     assert {tuple(r) for r in training.load_vocabulary(spark, str(tmp_path)).collect()} == {("salt", 0), ("rice", 1)}
+
+
+def test_kmeans_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(md, "TASK_VECTORS", 10)
+    vectors = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(95)], "record_id long, vector array<double>")
+    assert md.fit_partitions(vectors) == 10
+    assert md.fit_partitions(vectors.limit(3)) == spark.sparkContext.defaultParallelism
+    used = []
+    monkeypatch.setattr(md, "_ordered", lambda df, partitions, ordered=md._ordered: used.append(partitions) or ordered(df, partitions))
+    assert len(md.fit_kmeans(vectors, k=3).clusterCenters()) == 3 and used == [10]
