@@ -173,3 +173,21 @@ def test_first_k_breaks_ties_by_column():
         [False, False, True, False, False, False],
         [True, True, False, False, False, False],
     ]
+
+
+def test_ranking_makes_no_row_per_pair(spark, capsys):
+    """Long lists of common items meet all records, yet only the best few of them become rows, with counts beyond a byte too."""
+    from larder.operators import recommend, vocabulary
+
+    rows = [(i, ["salt"] * (1 + i % 7) + ["oil"] * (i % 300 if i % 50 == 0 else 1) + [f"item {i % 11}"]) for i in range(1200)]
+    records = spark.createDataFrame(rows, "record_id long, items array<string>")
+    vectors = recommend.record_vectors(records, vocabulary.fit_vocabulary(records)).localCheckpoint()
+    got = {(r.record_id, r.rank): r.neighbor_id for r in recommend.record_neighbors(vectors).collect()}
+    counts = {i: {t: items.count(t) for t in set(items)} for i, items in rows}
+    length = {i: math.sqrt(sum(n * n for n in c.values())) for i, c in counts.items()}
+    for i in range(0, 1200, 50):
+        cos = lambda j: sum(n * counts[j].get(t, 0) for t, n in counts[i].items()) / (length[i] * length[j])
+        best = sorted((-round(cos(j), 6), j) for j in counts if j != i)[:5]
+        assert [got[i, rank] for rank in range(1, 6)] == [j for _, j in best]
+    recommend.record_neighbors(vectors).explain()
+    assert "Join [term_id" not in capsys.readouterr().out
