@@ -4,8 +4,11 @@ A title question resolves to its *source*: the stored row with exactly that titl
 record id. Many questions can name the same title (one title may be a tenth of all questions),
 so every search runs once per distinct source and is joined back to the questions afterwards.
 
-Candidates of a source share a hash bucket with it in at least one hash table. The bucket join
-explodes (table, bucket) on both sides; a pair that matches in several tables is kept only at
+Candidates of a source share a hash bucket with it in at least one hash table. Vectors are what is
+large here, so they are copied as little as possible. Rows with the same bucket in every table form a group, and
+each source is copied to the groups that it shares a bucket with; so every row is laid out once, and every pair
+meets once. Where that would take more copies (narrow buckets, or many sources), the join explodes
+(table, bucket) on both sides, and a pair that matches in several tables is kept only at
 the first table where it matches. Sources and bucket rows are scored in cells of bounded size
 (operators.blocks), so a bucket holding most rows (wide buckets do) is spread over many tasks. Distances
 are computed per cell with NumPy, and the top k per source is a row-number filter over the
@@ -18,10 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.blocks import nearest_in_blocks, nearest_of, with_centre_distances
+from larder.sources.tables import materialize
 
 NEIGHBOURS = 6
 SIMILAR = 5
 DISTANCE_DIGITS = 6
+# Different groups of rows by their buckets, at most, for sources to be copied to them.
+MAX_GROUPS = 1000
 
 
 def resolve_titles(features: DataFrame, title_queries: DataFrame) -> DataFrame:
@@ -48,6 +54,22 @@ def _ranked(pairs: DataFrame, k: int, key: str = "source_id") -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _meetings(features: DataFrame, sources: DataFrame) -> DataFrame | None:
+    """``source_buckets, shared_group`` (the rows' buckets) of the groups of rows that share a bucket with sources, one row per pair of groups.
+
+    None if copying sources to all these groups takes more copies than a copy of sources and rows for every hash table.
+    """
+    if features.select("buckets").distinct().limit(MAX_GROUPS + 1).count() > MAX_GROUPS:
+        return None
+    groups = materialize(features.groupBy("buckets").agg(F.count("*").alias("rows"), F.max(F.size("buckets")).alias("tables")))
+    asking = sources.groupBy(F.col("buckets").alias("source_buckets")).agg(F.count("*").alias("sources"))
+    shared = F.exists(F.zip_with("source_buckets", "buckets", lambda a, b: a == b), lambda same: same)
+    pairs = materialize(asking.join(groups, shared))
+    copies = pairs.agg(F.coalesce(F.sum("sources"), F.lit(0))).first()[0]
+    rows, tables = groups.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.max("tables")).first()
+    return pairs.select(F.col("source_buckets").alias("source_buckets"), F.col("buckets").alias("shared_group")) if copies <= rows * ((tables or 1) - 1) else None
+
+
 def bucket_nearest(features: DataFrame, sources: DataFrame, k: int) -> DataFrame:
     """Short lists of the nearest rows sharing a bucket with each source, in at least one table.
 
@@ -55,16 +77,19 @@ def bucket_nearest(features: DataFrame, sources: DataFrame, k: int) -> DataFrame
     at least the k nearest candidates per source.
     """
     src = features.join(sources.select(F.col("source_id").alias("record_id")).distinct(), "record_id", "left_semi")
+    meetings = _meetings(features, src)
     src = src.select(
         F.col("record_id").alias("source_id"),
         F.col("vector").alias("source_vector"),
         F.col("buckets").alias("source_buckets"),
-        F.posexplode("buckets").alias("hash_table", "bucket"),
     )
+    if meetings is not None:
+        groups = src.join(F.broadcast(meetings), "source_buckets").drop("source_buckets")
+        return nearest_in_blocks(groups, features.select("record_id", "title", "vector", F.col("buckets").alias("shared_group")), ["shared_group"], k)
     rows = features.select(
         "record_id", "title", "vector", "buckets", F.posexplode("buckets").alias("hash_table", "bucket")
     )
-    return nearest_in_blocks(src, rows, ["hash_table", "bucket"], k)
+    return nearest_in_blocks(src.select("*", F.posexplode("source_buckets").alias("hash_table", "bucket")), rows, ["hash_table", "bucket"], k)
 
 
 def approx_neighbors(features: DataFrame, sources: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
