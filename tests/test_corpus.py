@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.plans import corpus
 from tests import brute
@@ -108,6 +109,20 @@ def test_recommend_over_several_stretches_of_records(spark):
     assert {(r.set_id, r.term_id, r.band) for r in recommend._asked(sets).collect()} == {(2, 2, 1), (2, 2, 2), (2, 2, 3)}
 
 
+def test_reach_of_a_set_is_that_of_its_rarest_term(spark):
+    """The last band that a set has to be compared with is found in the set's own row, without a row per term and band."""
+    from larder.operators import recommend
+
+    rows = [(i, list(range(i % 9, -1, -1)), None if i % 7 == 0 else i % 20 / 19) for i in range(200)]
+    sets = spark.createDataFrame(rows, "set_id long, terms array<int>, floor double")
+    expected = {}
+    for r in recommend._asked(sets).collect():
+        expected[r.set_id] = max(expected.get(r.set_id, 0), r.band)
+    open_ = recommend._open_sets(sets.withColumn("set_norm", F.size("terms")))
+    assert {r.set_id: r.reach for r in open_.collect()} == expected and expected
+    assert "Generate" not in open_._jdf.queryExecution().toString()
+
+
 def test_vocabulary_by_version(spark, root, records):
     got = {}
     for r in corpus.vocabulary_by_version(spark, root).collect():
