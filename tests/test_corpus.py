@@ -190,6 +190,31 @@ def test_first_k_breaks_ties_by_column():
     ]
 
 
+def test_lists_look_only_at_records_that_can_reach_what_they_need():
+    """Where few records of a block can be good enough for a list, no sum is made for the others, and none of the good ones is missed."""
+    import numpy as np
+    import pyarrow as pa
+
+    from larder.operators.cosine import _Block
+
+    rng = random.Random(8)
+    rows = []
+    for _ in range(3000):
+        terms = sorted({int(60 * rng.random() ** 2) for _ in range(rng.randint(1, 12))}, reverse=True)
+        counts = [rng.choice((1, 1, 1, 2, 5)) for _ in terms]
+        square = sum(n * n for n in counts)
+        rows.append((len(rows), min(square // max(counts) ** 2, 24), square, terms, counts))
+    block = _Block(pa.table(dict(zip(("record_id", "band", "squared_norm", "term_ids", "counts"), map(list, zip(*rows))))))
+    block.sums = None  # columns are added up here
+    for size in [1, 2, 3, 4, 14] * 20:
+        asked = sorted(rng.sample(range(20, 60), size), reverse=True)
+        need = 0.9 * math.sqrt(size)
+        at, sums = block.hits(asked, size, need, 24)
+        shared = {i: sum(n for t, n in zip(terms, counts) if t in asked) for i, _, _, terms, counts in rows}
+        expected = {i: shared[i] for i, _, square, _, _ in rows if shared[i] >= need * math.sqrt(square)}
+        assert dict(zip(block.ids[at].tolist(), np.asarray(sums).tolist())) == expected
+
+
 def test_ranking_makes_no_row_per_pair(spark, capsys):
     """Long lists of common items meet all records, yet only the best few of them become rows, with counts beyond a byte too."""
     from larder.operators import recommend, vocabulary
