@@ -27,8 +27,8 @@ HASH_TABLES = 3
 BUCKET_LENGTH = 2.0
 CLUSTERS = 20
 MAX_ITER = 20
-# Vectors that one task of a k-means fit holds, at most (about 90 MB with 100 values each).
-TASK_VECTORS = 100_000
+# Vectors that one task of a k-means fit holds, at most (about 20 MB with 100 values each, which some steps read twice).
+TASK_VECTORS = 20_000
 
 
 def _ordered(df: DataFrame, partitions: int) -> DataFrame:

@@ -139,3 +139,9 @@ def test_kmeans_tasks_grow_in_number_not_in_size(spark, monkeypatch):
     used = []
     monkeypatch.setattr(md, "_ordered", lambda df, partitions, ordered=md._ordered: used.append(partitions) or ordered(df, partitions))
     assert len(md.fit_kmeans(vectors, k=3).clusterCenters()) == 3 and used == [10]
+
+
+def test_tasks_of_a_fit_stay_small(spark):
+    """What a task of a k-means fit holds is the same for a million vectors as for a hundred thousand."""
+    for vectors in (100_000, 1_000_000):
+        assert vectors / md.fit_partitions(spark.range(vectors)) <= 25_000
