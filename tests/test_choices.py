@@ -66,6 +66,18 @@ def test_suggestions_for_odd_titles(spark):
     assert ranked(got, "query_id", "title", "distance") == expected
 
 
+def test_titles_are_compared_in_many_tasks(spark, monkeypatch):
+    """A small table of titles isn't left to one task, since each title meets every question."""
+    seen = []
+    monkeypatch.setattr(spelling, "_closest", lambda titles, *rest, closest=spelling._closest: seen.append(titles) or closest(titles, *rest))
+    stored = spark.createDataFrame([(f"Pie {i}",) for i in range(400)], "title string")
+    spelling.suggest_titles(stored, spark.createDataFrame([(1, "Pye 7")], "query_id long, title string"))
+    assert seen
+    for titles in seen:
+        tasks = [r["count"] for r in titles.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        assert len(tasks) >= 4
+
+
 def fewest_missing(records: dict, questions, k: int = 5) -> dict:
     out = {}
     for query_id, items in questions:
